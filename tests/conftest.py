@@ -100,7 +100,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key) -> None:
     cols = list(got.columns)
 
     def sort_key(r):
-        return tuple((v is None, str(v)) for v in r[: len(key)])
+        # Key columns first; the rest break ties where a key repeats.
+        return tuple((v is None, str(v)) for v in r)
 
     order = key + [c for c in cols if c not in key]
     g = sorted(_rows(got, order), key=sort_key)
