@@ -1,0 +1,278 @@
+"""Gradient-boosted regression trees that minimise mean absolute percentage error, on Spark ML.
+
+MAPE is absolute error weighted by ``1 / max(1, |y|)``, so the booster is LAD TreeBoost
+(Friedman, 2001) with weights:
+
+1. the starting value is the weighted median of the target;
+2. each round fits one Spark ML tree to the sign of the residual, with those weights, on a
+   seeded sample of rows (a hash of seed, round and key, so it does not depend on partitioning)
+   and, per node, a seeded share of the features;
+3. every leaf is then refit to the weighted median of its rows' residuals;
+4. the scores move by the learning rate times the leaf value.
+
+Leaf medians come from a weighted histogram of residuals on a fixed logarithmic grid (relative
+resolution ``REFIT_STEP``), grouped by (leaf, bin): the aggregation combines map-side and each
+leaf's cumulative scan runs over at most a bounded number of bins, so a leaf holding a large
+share of all rows never lands in one task. Scores are checkpointed every few rounds to cut the
+lineage the rounds build up.
+
+Categorical inputs are indexed to their most frequent levels (``max_categories``), rarer and
+unseen levels sharing one index, so tree bins stay bounded however many regions there are.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
+
+from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from panelfill.functions.columns import seeded_uniform
+
+REFIT_STEP = 1e-3  # bin width of sign(r) * log1p(|r|) in the leaf-median histogram
+CHECKPOINT_EVERY = 5
+
+
+@dataclass(frozen=True)
+class BoostParams:
+    """Booster settings; defaults are the production case model."""
+
+    rounds: int = 35
+    learning_rate: float = 0.1
+    row_fraction: float = 0.9
+    feature_fraction: float = 0.9
+    max_depth: int = 8  # at most 256 leaves
+    min_rows_per_leaf: int = 255
+    max_categories: int = 63  # most frequent levels kept per categorical input
+    max_bins: int = 64  # tree bins per input; must exceed max_categories
+    seed: int = 2021
+    patience: int | None = None  # rounds without a better validation score before stopping
+    log_target: bool = False
+    floor: float = 1.0
+
+
+@dataclass
+class BoostModel:
+    """A fitted booster: starting value, one tree and its leaf values per round, input encoding."""
+
+    features: list[str]
+    categorical: dict[str, list[str]]
+    init: float
+    learning_rate: float
+    trees: list[RandomForestRegressionModel] = field(default_factory=list)
+    leaves: list[dict[int, float]] = field(default_factory=list)
+    log_target: bool = False
+    floor: float = 1.0
+    best_round: int | None = None
+
+    # ----- scoring -------------------------------------------------------------------------
+    def raw_scores(self, encoded: DataFrame, rounds: int | None = None, out: str = "_score") -> DataFrame:
+        """Adds the raw additive score (before the inverse transform and the floor)."""
+        n = len(self.trees) if rounds is None else rounds
+        df = encoded.withColumn(out, F.lit(float(self.init)))
+        for i in range(n):
+            df = _add_round(df, self.trees[i], self.leaves[i], self.learning_rate, out)
+        return df
+
+    def predict(self, df: DataFrame, out: str = "prediction", rounds: int | None = None) -> DataFrame:
+        """Adds ``out``: the prediction of every row, floored, never NULL."""
+        encoded = encode(df, self.features, self.categorical)
+        rounds = rounds if rounds is not None else (self.best_round or len(self.trees))
+        scored = self.raw_scores(encoded, rounds)
+        value = F.expm1(F.col("_score")) if self.log_target else F.col("_score")
+        return scored.withColumn(out, F.greatest(value, F.lit(float(self.floor)))).drop("_score", "features")
+
+    # ----- persistence ---------------------------------------------------------------------
+    def save(self, spark: SparkSession, path: str) -> None:
+        meta = {"features": self.features, "categorical": self.categorical, "init": self.init,
+                "learning_rate": self.learning_rate, "log_target": self.log_target, "floor": self.floor,
+                "best_round": self.best_round, "rounds": len(self.trees)}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
+            f"{path}/meta")
+        leaf_rows = [(i, int(k), float(v)) for i, leaves in enumerate(self.leaves) for k, v in leaves.items()]
+        spark.createDataFrame(leaf_rows, "round int, leaf int, value double").write.mode("overwrite").parquet(
+            f"{path}/leaves")
+        for i, tree in enumerate(self.trees):
+            tree.write().overwrite().save(f"{path}/trees/{i:05d}")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> BoostModel:
+        meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+        leaves: list[dict[int, float]] = [dict() for _ in range(meta["rounds"])]
+        for r in spark.read.parquet(f"{path}/leaves").collect():
+            leaves[r["round"]][r["leaf"]] = r["value"]
+        trees = [RandomForestRegressionModel.load(f"{path}/trees/{i:05d}") for i in range(meta["rounds"])]
+        return BoostModel(meta["features"], meta["categorical"], meta["init"], meta["learning_rate"], trees, leaves,
+                          meta["log_target"], meta["floor"], meta["best_round"])
+
+
+def _add_round(df: DataFrame, tree: RandomForestRegressionModel, leaves: dict[int, float], rate: float,
+               out: str) -> DataFrame:
+    tree = tree.copy()
+    tree.setLeafCol("_leaf")
+    with_leaf = tree.transform(df.drop("_leaf")) if "_leaf" in df.columns else tree.transform(df)
+    table = F.create_map(*[x for k, v in sorted(leaves.items()) for x in (F.lit(int(k)), F.lit(float(v)))])
+    leaf = vector_to_array("_leaf")[0].cast("int")
+    step = F.coalesce(F.try_element_at(table, leaf), F.lit(0.0))
+    return with_leaf.withColumn(out, F.col(out) + F.lit(rate) * step).drop("_leaf", "prediction")
+
+
+# ----- encoding ------------------------------------------------------------------------------
+def category_levels(train: DataFrame, columns: Sequence[str], max_categories: int) -> dict[str, list[str]]:
+    """The most frequent levels of each categorical column in the training rows (ties by value)."""
+    levels = {}
+    for c in columns:
+        top = (train.groupBy(F.col(c).cast("string").alias("v")).count()
+               .where(F.col("v").isNotNull())
+               .orderBy(F.col("count").desc(), F.col("v")).limit(max_categories).collect())
+        levels[c] = [r["v"] for r in top]
+    return levels
+
+
+def _category_index(c: str, levels: list[str]) -> Column:
+    other = len(levels)
+    if levels:
+        table = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(float(i)))])
+        idx = F.coalesce(F.try_element_at(table, F.col(c).cast("string")), F.lit(float(other)))
+    else:
+        idx = F.lit(float(other))
+    meta = {"ml_attr": {"type": "nominal", "name": c, "vals": [*levels, "__other__"]}}
+    return idx.alias(c, metadata=meta)
+
+
+def encode(df: DataFrame, features: Sequence[str], categorical: dict[str, list[str]]) -> DataFrame:
+    """Adds the ``features`` vector: categorical columns as bounded indexes, others as doubles."""
+    idx = df.withColumns({f"_f_{c}": (_category_index(c, categorical[c]) if c in categorical
+                                      else F.col(c).cast("double")) for c in features})
+    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="features", handleInvalid="error")
+    return assembler.transform(idx).drop(*[f"_f_{c}" for c in features])
+
+
+# ----- fitting -------------------------------------------------------------------------------
+def _weight(y: Column) -> Column:
+    return F.lit(1.0) / F.greatest(F.abs(y), F.lit(1.0))
+
+
+def weighted_medians(df: DataFrame, group: str | None, value: str, weight: str) -> dict:
+    """Weighted median of ``value`` per ``group`` from a log-scale histogram (see module notes)."""
+    s = F.signum(F.col(value)) * F.log1p(F.abs(F.col(value)))
+    keys = [group] if group else []
+    binned = df.withColumn("_bin", F.floor(s / REFIT_STEP).cast("long"))
+    hist = binned.groupBy(*keys, "_bin").agg(F.sum(weight).alias("_bw"), F.sum(F.col(weight) * F.col(value)).alias("_bwr"))
+    w = Window.partitionBy(*keys).orderBy("_bin")
+    scan = (hist.withColumn("_cum", F.sum("_bw").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_tot", F.sum("_bw").over(Window.partitionBy(*keys))))
+    first = scan.where(F.col("_cum") >= F.col("_tot") / 2).withColumn(
+        "_rk", F.row_number().over(w)).where(F.col("_rk") == 1)
+    rows = first.select(*keys, (F.col("_bwr") / F.col("_bw")).alias("_m")).collect()
+    if group:
+        return {r[group]: r["_m"] for r in rows}
+    return {None: rows[0]["_m"] if rows else 0.0}
+
+
+def _mape(y: Column, p: Column) -> Column:
+    return F.avg(F.when(y != 0, F.abs(y - p) / F.abs(y))) * 100
+
+
+def fit_boost(train: DataFrame, target: str, features: Sequence[str], categorical: Sequence[str],
+              params: BoostParams = BoostParams(), key: str = "row_id", valid: DataFrame | None = None,
+              checkpoint: bool = True, track: bool = False) -> tuple[BoostModel, list[tuple[int, float, float | None]]]:
+    """Fits the booster on rows with a known target; returns the model and the loss curve.
+
+    The curve holds ``(round, train MAPE, valid MAPE)`` in percent, on raw scores; it is only
+    measured with ``valid`` or ``track``, each costing one aggregation per round. With ``valid``
+    and ``patience`` the fit stops once that many rounds pass without a new lowest validation
+    MAPE, and the model keeps the best round.
+    """
+    spark = train.sparkSession
+    rows = train.where(F.col(target).isNotNull())
+    levels = category_levels(rows, categorical, params.max_categories)
+    y = F.log1p(F.col(target)) if params.log_target else F.col(target).cast("double")
+    base = encode(rows, features, levels).select(key, y.alias("_y"), "features").withColumn("_w", _weight(F.col("_y")))
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    init = weighted_medians(base, None, "_y", "_w")[None]
+    model = BoostModel(list(features), levels, float(init), params.learning_rate, log_target=params.log_target,
+                       floor=params.floor)
+
+    scored = base.withColumn("_score", F.lit(float(init)))
+    vscored = None
+    if valid is not None:
+        vrows = valid.where(F.col(target).isNotNull())
+        vy = F.log1p(F.col(target)) if params.log_target else F.col(target).cast("double")
+        vscored = encode(vrows, features, levels).select(key, vy.alias("_y"), "features") \
+            .withColumn("_score", F.lit(float(init))).persist(StorageLevel.MEMORY_AND_DISK)
+
+    strategy = "all" if params.feature_fraction >= 1 else str(params.feature_fraction)
+    curve: list[tuple[int, float, float | None]] = []
+    best, best_round, since_best = math.inf, None, 0
+    for rnd in range(1, params.rounds + 1):
+        resid = scored.withColumn("_r", F.col("_y") - F.col("_score"))
+        bag = resid.where(seeded_uniform(params.seed, key, salt=f"round{rnd}") < params.row_fraction) \
+            if params.row_fraction < 1 else resid
+        # The tree fit reads its input twice and the leaf refit once more; keep it for the round.
+        bag = bag.withColumn("_sign", F.signum("_r")).persist(StorageLevel.MEMORY_AND_DISK)
+        forest = RandomForestRegressor(featuresCol="features", labelCol="_sign", weightCol="_w", numTrees=1,
+                                       bootstrap=False, subsamplingRate=1.0, featureSubsetStrategy=strategy,
+                                       maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
+                                       maxBins=params.max_bins, seed=params.seed + rnd, leafCol="_leaf")
+        tree = forest.fit(bag)
+        leafed = tree.transform(bag).withColumn("_leaf_id", vector_to_array("_leaf")[0].cast("int"))
+        leaves = weighted_medians(leafed, "_leaf_id", "_r", "_w")
+        bag.unpersist()
+        model.trees.append(tree)
+        model.leaves.append(leaves)
+        scored = _add_round(scored, tree, leaves, params.learning_rate, "_score")
+        if vscored is not None:
+            vscored = _add_round(vscored, tree, leaves, params.learning_rate, "_score")
+        if checkpoint and rnd % CHECKPOINT_EVERY == 0:
+            scored = _cut(scored)
+            if vscored is not None:
+                vscored = _cut(vscored)
+        if not (track or vscored is not None):
+            continue
+        train_mape = _score_mape(scored, params.log_target)
+        valid_mape = _score_mape(vscored, params.log_target) if vscored is not None else None
+        curve.append((rnd, train_mape, valid_mape))
+        if valid_mape is not None:
+            if valid_mape < best:
+                best, best_round, since_best = valid_mape, rnd, 0
+            else:
+                since_best += 1
+            if params.patience is not None and since_best >= params.patience:
+                break
+    model.best_round = best_round if (vscored is not None and params.patience is not None) else None
+    base.unpersist()
+    if vscored is not None:
+        vscored.unpersist()
+    return model, curve
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoints ``df`` to the reliable checkpoint folder, computing it once."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
+
+
+def _score_mape(scored: DataFrame | None, log_target: bool) -> float | None:
+    if scored is None:
+        return None
+    y = F.expm1("_y") if log_target else F.col("_y")
+    p = F.expm1("_score") if log_target else F.col("_score")
+    return scored.agg(_mape(y, p).alias("m")).first()["m"]
+
+
+def with_params(params: BoostParams, **changes) -> BoostParams:
+    return replace(params, **changes)
+
+
+def params_dict(params: BoostParams) -> dict:
+    return asdict(params)
