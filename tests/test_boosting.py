@@ -1,0 +1,62 @@
+"""The MAPE booster on a synthetic set built in the test.
+
+Rows have a hidden level; two features are the level times small noise and the target is the
+level times noise, with rare spikes down to a twentieth. Every fifth row is held out.
+"""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from panelfill.operators.boosting import BoostModel, BoostParams, fit_boost
+
+PARAMS = BoostParams(rounds=12, learning_rate=0.3, max_depth=4, min_rows_per_leaf=20, max_categories=7, max_bins=16)
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    level = F.exp(F.lit(4.0) + 3 * F.rand(1))
+    df = spark.range(3000).withColumn("level", level).select(
+        "id",
+        (F.col("level") * F.exp(0.1 * F.randn(2))).alias("a"),
+        (F.col("level") * F.exp(0.1 * F.randn(3))).alias("b"),
+        (F.col("id") % 5).cast("string").alias("group"),
+        F.when(F.rand(5) < 0.02, 0.05).otherwise(1.0).alias("_spike"),
+        (F.col("level") * F.exp(0.1 * F.randn(4))).alias("_y"))
+    return df.withColumn("y", F.col("_y") * F.col("_spike")).drop("_y", "_spike").withColumnRenamed("id", "row_id") \
+        .persist()
+
+
+def _mape(df):
+    return df.agg(F.avg(F.abs(F.col("y") - F.col("p")) / F.col("y")) * 100).first()[0]
+
+
+def test_fit_predict_and_reload(spark, rows):
+    fit_rows = rows.where(F.col("row_id") % 5 != 0)
+    held = rows.where(F.col("row_id") % 5 == 0)
+    model, curve = fit_boost(fit_rows, "y", ["a", "b", "group"], ["group"], PARAMS, track=True)
+    assert len(model.trees) == PARAMS.rounds and len(curve) == PARAMS.rounds
+    assert curve[-1][1] < curve[0][1]
+    scored = model.predict(held, "p")
+    assert scored.where(F.col("p").isNull() | (F.col("p") < 1)).count() == 0
+    constant = held.withColumn("p", F.greatest(F.lit(model.init), F.lit(1.0)))
+    assert _mape(scored) < _mape(constant)
+
+    path = tempfile.mkdtemp(prefix="panelfill-model-") + "/m"
+    model.save(spark, path)
+    again = BoostModel.load(spark, path).predict(held, "q")
+    assert scored.join(again, "row_id").where(F.abs(F.col("p") - F.col("q")) > 1e-9).count() == 0
+
+
+def test_early_stopping_keeps_the_best_round(rows):
+    fit_rows = rows.where(F.col("row_id") % 5 != 0)
+    held = rows.where(F.col("row_id") % 5 == 0)
+    params = BoostParams(rounds=40, learning_rate=0.5, max_depth=3, min_rows_per_leaf=20, max_categories=7,
+                         max_bins=16, patience=3)
+    model, curve = fit_boost(fit_rows, "y", ["a", "b", "group"], ["group"], params, valid=held)
+    best = min(curve, key=lambda c: (c[2], c[0]))[0]
+    assert model.best_round == best
+    assert len(curve) - best <= params.patience

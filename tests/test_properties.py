@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelfill.operators.correlation import pair_correlations
 from panelfill.operators.quantiles import exact_percentiles
 from panelfill.plans import approx_jobs, baseline_jobs, panel_jobs
+from panelfill.plans.common import train
 from panelfill.plans.expected_sql import expected_sql
 
 
@@ -36,10 +37,11 @@ def test_folds_are_balanced_and_repeatable(spark, odd_dir):
 
 def test_perturbed_predictions_stay_in_range(spark, small_dir):
     p = baseline_jobs.perturb_measures(spark, small_dir, seed=7)
-    t = duckdb_result(small_dir, expected_sql("load_panel") + " WHERE split = 'Train'")
-    joined = p.join(spark.createDataFrame(t[["row_id", "cases", "unit_cost"]]), "row_id")
-    u = F.col("predict_case") / F.col("cases")
-    v = F.col("predict_unit_cost") / F.col("unit_cost")
+    t = train(spark, small_dir).select("row_id", "cases", "unit_cost")
+    joined = p.join(t, "row_id")
+    assert joined.count() == p.count() == t.count()
+    u = F.try_divide(F.col("predict_case"), F.col("cases"))
+    v = F.try_divide(F.col("predict_unit_cost"), F.col("unit_cost"))
     assert joined.where((u < 0.85) | (u > 1.15) | (v < 0.95) | (v > 1.07)).count() == 0
     assert joined.where(F.col("cases").isNull() != F.col("predict_case").isNull()).count() == 0
     assert joined.select(F.round(u, 9)).distinct().count() > 0.9 * joined.where("cases > 0").count()
@@ -50,18 +52,18 @@ def test_perturbed_predictions_stay_in_range(spark, small_dir):
 
 
 def test_sketch_summaries_meet_their_bounds(spark, odd_dir):
-    exact = duckdb_result(odd_dir, expected_sql("period_distribution")).set_index("period")
     approx = approx_jobs.approx_period_distribution(spark, odd_dir).toPandas().set_index("period")
-    train = duckdb_result(odd_dir, expected_sql("load_panel") + " WHERE split = 'Train' AND cases IS NOT NULL")
+    rows = train(spark, odd_dir).where(F.col("cases").isNotNull()).select("period", "cases").toPandas()
     for period, row in approx.iterrows():
-        values = sorted(train.loc[train["period"] == period, "cases"])
+        values = sorted(rows.loc[rows["period"] == period, "cases"])
         n = len(values)
         ranks = [i + 1 for i, v in enumerate(values) if v == row["cases_p50"]]
         assert ranks and min(abs(r - n / 2) for r in ranks) <= 0.01 * n + 1
-        assert row["cases_min"] == exact.loc[period, "cases_min"]
-    regions = approx_jobs.approx_monthly_regions(spark, odd_dir).toPandas()
-    truth = duckdb_result(odd_dir, expected_sql("monthly_rollup"))
-    merged = regions.merge(truth, on=["period", "service"])
+        assert row["cases_min"] == values[0] and row["cases_max"] == values[-1]
+    regions = approx_jobs.approx_monthly_regions(spark, odd_dir)
+    truth = train(spark, odd_dir).groupBy("period", "service").agg(F.countDistinct("region").alias("regions"))
+    merged = regions.join(truth, ["period", "service"]).toPandas()
+    assert len(merged) == truth.count()
     assert ((merged["regions_est"] - merged["regions"]).abs() <= 0.05 * merged["regions"]).all()
 
 
