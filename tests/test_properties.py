@@ -86,3 +86,17 @@ def test_constant_column_has_no_correlation(spark):
     assert rows[("a", "b")]["n"] == 3
     assert rows[("a", "b")]["r"] == pytest.approx(0.838628, abs=1e-6)
     assert rows[("a", "c")]["r"] is None
+
+
+def test_backtest_scores_only_hidden_known_cells(spark, small_dir):
+    from panelfill.functions.columns import seeded_uniform
+    from panelfill.plans.backtest_jobs import imputation_backtest
+
+    out = {(r["imputer"], r["measure"]): r for r in imputation_backtest(spark, small_dir, share=0.2).collect()}
+    t = train(spark, small_dir)
+    hidden = t.where(seeded_uniform(2021, "row_id", salt="backtest") < 0.2)
+    known = hidden.where(F.col("cases").isNotNull()).count()
+    # The next-value imputer always predicts (1 when nothing is known later), so it scores them all.
+    assert out[("next", "cases")]["n"] == known
+    assert all(r["n"] <= known or m != "cases" for (i, m), r in out.items())
+    assert set(i for i, _ in out) == {"two_sided", "previous", "next", "blend", "adjacent"}
