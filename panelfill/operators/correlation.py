@@ -56,3 +56,12 @@ def focus_correlations(df: DataFrame, terms: Sequence[str], targets: Sequence[st
         _, r = pearson(F.col("_v"), F.col(f"_t_{t}"))
         aggs.append(r.alias(f"r_{t}"))
     return stacked.groupBy("term").agg(*aggs)
+
+
+def rank_correlations(pairs: DataFrame, by_absolute: bool = True, column: str = "r") -> DataFrame:
+    """Pairs ordered from the strongest correlation down (by ``|r|`` or signed), NULL last.
+
+    A range-partitioned sort: every task orders its share, so no task holds all pairs.
+    """
+    key = F.abs(F.col(column)) if by_absolute else F.col(column)
+    return pairs.orderBy(key.desc_nulls_last(), *[F.col(c) for c in pairs.columns if c != column])
