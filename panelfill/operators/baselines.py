@@ -17,6 +17,7 @@ from panelfill.operators.windows import (
     lag,
     lead,
     next_observed,
+    prev_observed,
     with_edge_filled_neighbours,
 )
 from panelfill.spec import DEFAULT, PanelSpec, before
@@ -33,29 +34,38 @@ def _measures(measures: Sequence[str] | None, spec: PanelSpec) -> list[str]:
     return list(measures or spec.measures)
 
 
-def two_sided_mean(panel: DataFrame, measures: Sequence[str] | None = None, spec: PanelSpec = DEFAULT) -> DataFrame:
+def two_sided_mean(panel: DataFrame, measures: Sequence[str] | None = None, spec: PanelSpec = DEFAULT,
+                   one_sided: bool = False) -> DataFrame:
     """Mean of the nearest known values before and after each row, series ends filled.
 
     This is the production unit cost prediction. Distance in months plays no part; the result is
     NULL when either side is unknown (a series with no known value, or with one known value on
-    its first or last row).
+    its first or last row). With ``one_sided`` such a row takes the side that is known instead.
     """
     out = panel
     for m in _measures(measures, spec):
         out = with_edge_filled_neighbours(out, m, spec, prev_name=f"_p_{m}", next_name=f"_n_{m}")
-        out = out.withColumn(predict_name(m), (F.col(f"_p_{m}") + F.col(f"_n_{m}")) / 2).drop(f"_p_{m}", f"_n_{m}")
+        mean = (F.col(f"_p_{m}") + F.col(f"_n_{m}")) / 2
+        if one_sided:
+            mean = F.coalesce(mean, F.col(f"_p_{m}"), F.col(f"_n_{m}"))
+        out = out.withColumn(predict_name(m), mean).drop(f"_p_{m}", f"_n_{m}")
     return out
 
 
-def previous_value(panel: DataFrame, measures: Sequence[str] | None = None, spec: PanelSpec = DEFAULT) -> DataFrame:
+def previous_value(panel: DataFrame, measures: Sequence[str] | None = None, spec: PanelSpec = DEFAULT,
+                   leak_free: bool = False) -> DataFrame:
     """Nearest known earlier value, back-filled at the series start.
 
     At and before a series' first known row, the prediction is that first known value (unless it
     sits on the last row), so the first known row predicts its own value, a label leak kept on
-    purpose to match the validation runs this baseline is compared with.
+    purpose to match the validation runs this baseline is compared with. With ``leak_free`` the
+    start is not filled: rows with no earlier known value get NULL.
     """
     out = panel
     for m in _measures(measures, spec):
+        if leak_free:
+            out = out.withColumn(predict_name(m), prev_observed(m, spec))
+            continue
         out = with_edge_filled_neighbours(out, m, spec, prev_name=predict_name(m), next_name=f"_n_{m}")
         out = out.drop(f"_n_{m}")
     return out

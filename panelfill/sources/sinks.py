@@ -51,11 +51,12 @@ def write_panel(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT, buckets:
     """Writes the panel partitioned by series bucket, each file sorted by series and month.
 
     A per-series read filters on the bucket of its region and service and prunes every other
-    folder; the sort lets row-group statistics skip most of the rest.
+    folder; the sort lets row-group statistics skip most of the rest. The panel keeps its
+    clustering by region, so there is no shuffle: every task sorts its rows by bucket and writes
+    one file per bucket it holds, one after another, and no bucket is funnelled into one task.
     """
     (panel.withColumn(SERIES_BUCKET, series_bucket(spec, buckets))
-     .repartition(SERIES_BUCKET)
-     .sortWithinPartitions(*spec.series, spec.period, spec.key)
+     .sortWithinPartitions(SERIES_BUCKET, *spec.series, spec.period, spec.key)
      .write.mode("overwrite").partitionBy(SERIES_BUCKET).parquet(path))
 
 

@@ -97,3 +97,13 @@ def test_adjacent_scores_on_train_rows_alone(golden):
     assert row["n"] == 5 and row["n_zero"] == 0
     assert row["mape"] == pytest.approx(56.6666667)
     assert row["mae"] == pytest.approx(4.8)
+
+
+def test_leak_free_previous_value_leaves_the_start_open(golden):
+    got = by_row(B.previous_value(golden, ["cases"], leak_free=True), "predict_case")
+    assert [got[i] for i in range(1, 12)] == [N, N, 10, 10, 20, N, 2, 2, 4, N, 5]
+
+
+def test_one_sided_fallback_fills_a_lone_known_value(golden):
+    got = by_row(B.two_sided_mean(golden, ["unit_cost"], one_sided=True), "predict_unit_cost")
+    assert got[11] == 700 and got[1] == 200
