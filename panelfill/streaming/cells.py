@@ -6,8 +6,9 @@ current when both agree, so the result depends only on which rows arrived, not o
 batching or repeats: an earlier version never replaces a later one, however late it is read.
 
 Each micro-batch emits the new state of the row_ids it touched (update mode). ``foreachBatch``
-appends them to a cell log partitioned by batch id, overwriting that batch's partition, so a
-batch replayed after a restart rewrites the same rows instead of adding them twice. The current
+appends them to a cell log partitioned by series bucket and batch id, overwriting that batch's
+partitions, so a batch replayed after a restart rewrites the same rows instead of adding them
+twice, and a reader interested in a few series reads only their buckets. The current
 table is the latest log entry per row_id; conflicting row_ids sit in it flagged, which is the
 quarantine, until a later version arrives.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from panelfill.functions.columns import timestamp_micros
 from panelfill.sources.cells import normalise_measures
+from panelfill.sources.sinks import SERIES_BUCKET, series_bucket
 from panelfill.sources.tables import OBSERVED_SCHEMA
 from panelfill.spec import DEFAULT, PanelSpec
 
@@ -59,23 +61,47 @@ def state_rows(state: DataFrame, value_columns: list[str], spec: PanelSpec = DEF
         "versions", (~F.col("hi.v").eqNullSafe(F.col("lo.v"))).alias("conflict"))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows as partition ``batch_id``, replacing it if it exists."""
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+def write_batch(df: DataFrame, path: str, batch_id: int, spec: PanelSpec | None = None) -> None:
+    """Writes one micro-batch's rows as partition ``batch_id``, replacing it if it exists.
 
+    With ``spec`` the rows are also partitioned by series bucket, so that readers interested in a
+    few series read only their buckets.
+    """
+    out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+    parts = [BATCH]
+    if spec is not None:
+        out = out.withColumn(SERIES_BUCKET, series_bucket(spec))
+        parts = [SERIES_BUCKET, BATCH]
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def touched_buckets(changed: DataFrame, spec: PanelSpec = DEFAULT) -> list[int]:
+    """The series buckets a micro-batch touched: at most the bucket count, so collecting is safe."""
+    return sorted(r[0] for r in changed.select(series_bucket(spec).alias("b")).distinct().collect())
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], buckets: list[int] | None = None) -> DataFrame:
+    """The entry of the highest batch id per key of a batch-partitioned log.
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The entry of the highest batch id per key of a batch-partitioned log."""
+    ``buckets`` restricts the read to those series-bucket folders of a bucketed log.
+    """
     log = spark.read.parquet(path)
+    if buckets is not None:
+        log = log.where(F.col(SERIES_BUCKET).isin(buckets))
+    log = log.drop(SERIES_BUCKET) if SERIES_BUCKET in log.columns else log
     rest = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in rest])
 
 
-def read_current_cells(spark: SparkSession, out_dir: str, spec: PanelSpec = DEFAULT) -> DataFrame:
-    """Current cells: one row per row_id whose latest load time holds a single distinct row."""
-    cells = read_latest(spark, f"{out_dir}/{CELL_LOG}", [spec.key])
+def read_current_cells(spark: SparkSession, out_dir: str, spec: PanelSpec = DEFAULT,
+                       buckets: list[int] | None = None) -> DataFrame:
+    """Current cells: one row per row_id whose latest load time holds a single distinct row.
+
+    A cell keeps its series, so its versions all sit in one series bucket; ``buckets`` reads
+    only those folders.
+    """
+    cells = read_latest(spark, f"{out_dir}/{CELL_LOG}", [spec.key], buckets)
     return cells.where(~F.col("conflict")).drop("conflict")
 
 
@@ -99,7 +125,7 @@ def run_ingest(spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpo
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = state_rows(batch, value_columns, spec).persist()
         try:
-            write_batch(changed, log_path, batch_id)
+            write_batch(changed, log_path, batch_id, spec)
             for handle in handlers:
                 handle(changed, batch_id)
         finally:

@@ -8,7 +8,8 @@ automatic: a restated cell's old version is simply no longer among the current c
   of groups. Groups left without cells get a deletion marker.
 * Neighbour features: every series with a changed cell is rebuilt from its current cells and its
   open cells in the static missing table, and its rows are rewritten; rows that left the panel
-  (a Test cell now observed, a cell now in conflict) get deletion markers.
+  (a Test cell now observed, a cell now in conflict) get deletion markers. Both logs are
+  partitioned by series bucket, so a batch reads only the buckets of the series it touched.
 
 Each view is a batch-partitioned log like the cell log, written idempotently per batch id.
 """
@@ -23,7 +24,7 @@ from panelfill.operators.windows import next_age, next_observed, prev_age, prev_
 from panelfill.sources.cells import assemble_panel
 from panelfill.sources.tables import OBSERVED_SCHEMA
 from panelfill.spec import DEFAULT, TRAIN, PanelSpec
-from panelfill.streaming.cells import read_current_cells, read_latest, write_batch
+from panelfill.streaming.cells import read_current_cells, read_latest, touched_buckets, write_batch
 
 ROLLUP_LOG = "monthly_rollup_log"
 FEATURES_LOG = "neighbour_log"
@@ -87,15 +88,16 @@ def neighbour_handler(spark: SparkSession, out_dir: str, missing: DataFrame, spe
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         touched = changed.select(*series).distinct()
-        cells = read_current_cells(spark, out_dir).join(touched, series, "left_semi")
+        buckets = touched_buckets(changed, spec)
+        cells = read_current_cells(spark, out_dir, spec, buckets).join(touched, series, "left_semi")
         open_cells = missing.join(touched, series, "left_semi")
         fresh = neighbour_features(assemble_panel(_train_rows(cells, spec), open_cells, spec), spec)
         fresh = fresh.withColumn("deleted", F.lit(False))
-        before = read_latest(spark, log_path, [spec.key]).join(touched, series, "left_semi")
+        before = read_latest(spark, log_path, [spec.key], buckets).join(touched, series, "left_semi")
         gone = before.where(~F.col("deleted")).join(fresh, spec.key, "left_anti").select(
             spec.key, *series, *[F.lit(None).cast("double" if "age" not in c else "int").alias(c)
                                  for c in NEIGHBOUR_COLUMNS], F.lit(True).alias("deleted"))
-        write_batch(fresh.unionByName(gone), log_path, batch_id)
+        write_batch(fresh.unionByName(gone), log_path, batch_id, spec)
 
     return handle
 
@@ -109,7 +111,7 @@ def initialise_neighbours(spark: SparkSession, out_dir: str, missing: DataFrame,
     fields = T.StructType([f for f in OBSERVED_SCHEMA.fields if f.name in wanted])
     empty = spark.createDataFrame([], fields).select(*wanted)
     panel = assemble_panel(empty.withColumn(spec.split, F.lit(TRAIN)), missing, spec)
-    write_batch(neighbour_features(panel, spec).withColumn("deleted", F.lit(False)), log_path, -1)
+    write_batch(neighbour_features(panel, spec).withColumn("deleted", F.lit(False)), log_path, -1, spec)
 
 
 def read_neighbours(spark: SparkSession, out_dir: str, spec: PanelSpec = DEFAULT) -> DataFrame:
