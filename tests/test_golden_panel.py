@@ -107,3 +107,32 @@ def test_leak_free_previous_value_leaves_the_start_open(golden):
 def test_one_sided_fallback_fills_a_lone_known_value(golden):
     got = by_row(B.two_sided_mean(golden, ["unit_cost"], one_sided=True), "predict_unit_cost")
     assert got[11] == 700 and got[1] == 200
+
+
+def test_model_inputs_fill_rules(golden):
+    from panelfill.operators.features import MODEL_FEATURES, model_inputs
+
+    inputs = model_inputs(panel_features(golden))
+    assert [c for c in inputs.columns if c in MODEL_FEATURES] == list(MODEL_FEATURES)
+    prev = by_row(inputs, "cases_prev")
+    nxt = by_row(inputs, "cases_next")
+    age = by_row(inputs, "cases_next_age")
+    total = by_row(inputs, "count_total")
+    # Previous cases back-filled along the series: the first known value reaches the start.
+    assert [prev[i] for i in range(1, 6)] == [10, 10, 10, 10, 20]
+    # A missing next cases value becomes 1; other gaps become -1; targets stay untouched.
+    assert nxt[4] == 1 and nxt[5] == 1 and age[4] == -1
+    assert by_row(inputs, "cases")[1] is None
+    assert set(total.values()) == {float(len(COUNT_COLUMNS))}
+
+
+def test_written_panel_serves_one_series(spark, golden):
+    import tempfile
+
+    from panelfill.sources.sinks import read_panel, read_series, write_panel
+
+    path = tempfile.mkdtemp(prefix="panelfill-panel-") + "/panel"
+    write_panel(golden, path)
+    assert read_panel(spark, path).count() == golden.count()
+    one = read_series(spark, path, 1, 40)
+    assert sorted(r["row_id"] for r in one.collect()) == [6, 7, 8, 9]
