@@ -80,15 +80,55 @@ def touched_buckets(changed: DataFrame, spec: PanelSpec = DEFAULT) -> list[int]:
     return sorted(r[0] for r in changed.select(series_bucket(spec).alias("b")).distinct().collect())
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], buckets: list[int] | None = None) -> DataFrame:
-    """The entry of the highest batch id per key of a batch-partitioned log.
+SNAPSHOTS = "_snapshots"
 
-    ``buckets`` restricts the read to those series-bucket folders of a bucketed log.
-    """
+
+def _newest_snapshot(spark: SparkSession, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}{SNAPSHOTS}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                st.getPath(), "_SUCCESS"))]
+    return max(done) if done else None
+
+
+def _log_rows(spark: SparkSession, path: str, buckets: list[int] | None) -> DataFrame:
+    """Log entries newer than the newest snapshot, plus that snapshot as of its batch id."""
     log = spark.read.parquet(path)
+    snap = _newest_snapshot(spark, path)
+    if snap is not None:
+        base = spark.read.parquet(f"{path}{SNAPSHOTS}/upto={snap}").withColumn(BATCH, F.lit(snap).cast("long"))
+        log = base.unionByName(log.where(F.col(BATCH) > snap))
     if buckets is not None:
         log = log.where(F.col(SERIES_BUCKET).isin(buckets))
-    log = log.drop(SERIES_BUCKET) if SERIES_BUCKET in log.columns else log
+    return log.drop(SERIES_BUCKET) if SERIES_BUCKET in log.columns else log
+
+
+def compact_log(spark: SparkSession, path: str, keys: list[str], spec: PanelSpec | None = None) -> int:
+    """Writes the latest entry per key as a snapshot; later reads skip every older batch.
+
+    The snapshot folder is named by the newest batch it covers and only counts once complete, so a
+    compaction that fails midway leaves readers on the previous state. Returns that batch id.
+    """
+    upto = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    latest = read_latest(spark, path, keys)
+    out = latest.withColumn(SERIES_BUCKET, series_bucket(spec)) if spec is not None else latest
+    writer = out.write.mode("overwrite")
+    writer = writer.partitionBy(SERIES_BUCKET) if spec is not None else writer
+    writer.parquet(f"{path}{SNAPSHOTS}/upto={int(upto)}")
+    return int(upto)
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], buckets: list[int] | None = None) -> DataFrame:
+    """The entry of the highest batch id per key of a batch-partitioned log.
+
+    ``buckets`` restricts the read to those series-bucket folders of a bucketed log. Batches
+    older than the newest snapshot (see ``compact_log``) are not read.
+    """
+    log = _log_rows(spark, path, buckets)
     rest = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in rest])

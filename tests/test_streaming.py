@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from panelfill.plans import panel_jobs, profile_jobs
 from panelfill.sources.cells import current_cells
 from panelfill.sources.tables import read_missing, read_observed
-from panelfill.streaming.cells import delivery_stream, read_current_cells, read_quarantine, run_ingest
+from panelfill.spec import DEFAULT
+from panelfill.streaming.cells import (
+    CELL_LOG,
+    compact_log,
+    delivery_stream,
+    read_current_cells,
+    read_quarantine,
+    run_ingest,
+)
 from panelfill.streaming.views import (
     initialise_neighbours,
     neighbour_handler,
@@ -51,7 +59,11 @@ def test_ingest_resumes_and_matches_batch(spark, odd_dir):
 
     _land(spark, obs, landing, ARRIVAL[:8])
     _ingest(spark, landing, out, handlers)
-    assert read_current_cells(spark, out).count() > 0
+    before = read_current_cells(spark, out).count()
+    assert before > 0
+    # Compacting the cell log changes nothing that readers see.
+    compact_log(spark, f"{out}/{CELL_LOG}", ["row_id"], DEFAULT)
+    assert read_current_cells(spark, out).count() == before
     _land(spark, obs, landing, ARRIVAL[8:])
     # The second run resumes from the checkpoint and reads only the files that landed since.
     _ingest(spark, landing, out, handlers)
