@@ -186,8 +186,9 @@ def fit_boost(train: DataFrame, target: str, features: Sequence[str], categorica
               checkpoint: bool = True, track: bool = False) -> tuple[BoostModel, list[tuple[int, float, float | None]]]:
     """Fits the booster on rows with a known target; returns the model and the loss curve.
 
-    The curve holds ``(round, train MAPE, valid MAPE)`` in percent, on raw scores; it is only
-    measured with ``valid`` or ``track``, each costing one aggregation per round. With ``valid``
+    The curve holds ``(round, train MAPE, valid MAPE)`` in percent, on raw scores; the validation
+    score is measured with ``valid`` and the training score with ``track``, each costing one
+    aggregation per round. With ``valid``
     and ``patience`` the fit stops once that many rounds pass without a new lowest validation
     MAPE, and the model keeps the best round.
     """
@@ -237,7 +238,9 @@ def fit_boost(train: DataFrame, target: str, features: Sequence[str], categorica
                 vscored = _cut(vscored)
         if not (track or vscored is not None):
             continue
-        train_mape = _score_mape(scored, params.log_target)
+        # The training score is only measured when the curve is asked for; stopping needs the
+        # validation score alone.
+        train_mape = _score_mape(scored, params.log_target) if track else None
         valid_mape = _score_mape(vscored, params.log_target) if vscored is not None else None
         curve.append((rnd, train_mape, valid_mape))
         if valid_mape is not None:
