@@ -21,3 +21,10 @@ def test_csv_markers_load_as_null(spark):
     assert rows[2]["cases"] is None and rows[2]["unit_cost"] is None
     assert rows[3]["cases"] is None and rows[3]["unit_cost"] == 7
     assert str(rows[3]["period"]) == "2021-03-01"
+
+
+def test_partition_sizing():
+    from panelfill.session import PARTITION_BYTES, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 100 * 1024**4 // PARTITION_BYTES
