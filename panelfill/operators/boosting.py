@@ -35,9 +35,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfill.functions.columns import seeded_uniform
+from panelfill.sources.sinks import checkpoint_root
 
 REFIT_STEP = 1e-3  # bin width of sign(r) * log1p(|r|) in the leaf-median histogram
 CHECKPOINT_EVERY = 5
+SCORE_CUT_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -74,11 +76,17 @@ class BoostModel:
 
     # ----- scoring -------------------------------------------------------------------------
     def raw_scores(self, encoded: DataFrame, rounds: int | None = None, out: str = "_score") -> DataFrame:
-        """Adds the raw additive score (before the inverse transform and the floor)."""
+        """Adds the raw additive score (before the inverse transform and the floor).
+
+        Every ``SCORE_CUT_EVERY`` rounds the partial scores are checkpointed, so a model of
+        hundreds of rounds never becomes one plan of hundreds of stacked tree transforms.
+        """
         n = len(self.trees) if rounds is None else rounds
         df = encoded.withColumn(out, F.lit(float(self.init)))
         for i in range(n):
             df = _add_round(df, self.trees[i], self.leaves[i], self.learning_rate, out)
+            if (i + 1) % SCORE_CUT_EVERY == 0 and i + 1 < n:
+                df = _cut(df)
         return df
 
     def predict(self, df: DataFrame, out: str = "prediction", rounds: int | None = None) -> DataFrame:
@@ -259,6 +267,7 @@ def fit_boost(train: DataFrame, target: str, features: Sequence[str], categorica
 
 def _cut(df: DataFrame) -> DataFrame:
     """Checkpoints ``df`` to the reliable checkpoint folder, computing it once."""
+    checkpoint_root(df.sparkSession)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = kept.checkpoint()
     kept.unpersist()

@@ -60,3 +60,13 @@ def test_early_stopping_keeps_the_best_round(rows):
     best = min(curve, key=lambda c: (c[2], c[0]))[0]
     assert model.best_round == best
     assert len(curve) - best <= params.patience
+
+
+def test_long_models_score_in_cut_stages(spark, rows):
+    params = BoostParams(rounds=45, learning_rate=0.2, max_depth=2, min_rows_per_leaf=50, max_categories=7,
+                         max_bins=16, row_fraction=1.0, feature_fraction=1.0)
+    model, _ = fit_boost(rows, "y", ["a", "b"], [], params)
+    scored = model.predict(rows, "p")
+    assert scored.where(F.col("p").isNull()).count() == 0
+    # The plan of the scored rows starts from a checkpoint, not from 45 stacked tree transforms.
+    assert scored._jdf.queryExecution().analyzed().toString().count("UDF") < 45
