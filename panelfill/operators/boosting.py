@@ -34,7 +34,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfill.functions.columns import seeded_uniform
+from panelfill.functions.columns import clip_lower, seeded_uniform
 from panelfill.sources.sinks import checkpoint_root
 
 REFIT_STEP = 1e-3  # bin width of sign(r) * log1p(|r|) in the leaf-median histogram
@@ -95,7 +95,7 @@ class BoostModel:
         rounds = rounds if rounds is not None else (self.best_round or len(self.trees))
         scored = self.raw_scores(encoded, rounds)
         value = F.expm1(F.col("_score")) if self.log_target else F.col("_score")
-        return scored.withColumn(out, F.greatest(value, F.lit(float(self.floor)))).drop("_score", "features")
+        return scored.withColumn(out, clip_lower(value, self.floor)).drop("_score", "features")
 
     # ----- persistence ---------------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
