@@ -81,23 +81,29 @@ def delivery_lag_profile(spark: SparkSession, base_dir: str, spec: PanelSpec = D
                             "first_loaded", "last_loaded", lag_days.cast("long").alias("max_lag_days"))
 
 
-def restatement_drift(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT) -> DataFrame:
-    """For restated cells, the first and latest delivered cases and unit cost and their change.
+def cell_versions(observed: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
+    """Per row_id: count of load times and its first and latest version, each flagged on a clash.
 
     Stage one groups by (row_id, load time) and flags load times holding different rows; stage
-    two takes each row_id's earliest and latest load time with a struct min and max.
+    two takes each row_id's earliest and latest load time with a struct min and max. Both stages
+    combine map-side.
     """
-    obs = normalise_measures(read_observed(spark, base_dir), spec)
-    value = F.struct(spec.period, *spec.measures)
+    obs = normalise_measures(observed, spec)
+    value = F.struct(spec.period, spec.service, *spec.measures)
     row = F.struct(*[F.col(c) for c in obs.columns if c not in (spec.key, "loaded_at")])
     per_time = obs.groupBy(spec.key, "loaded_at").agg(F.max(F.struct(row.alias("r"), value.alias("v"))).alias("hi"),
                                                       F.min(row).alias("lo"))
     per_time = per_time.select(spec.key, "loaded_at", F.col("hi.v").alias("v"),
                                (~F.col("hi.r").eqNullSafe(F.col("lo"))).alias("clash"))
-    versions = per_time.groupBy(spec.key).agg(
+    return per_time.groupBy(spec.key).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min(F.struct("loaded_at", "clash", "v")).alias("first"),
         F.max(F.struct("loaded_at", "clash", "v")).alias("latest"))
+
+
+def restatement_drift(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT) -> DataFrame:
+    """For restated cells, the first and latest delivered cases and unit cost and their change."""
+    versions = cell_versions(read_observed(spark, base_dir), spec)
     kept = versions.where((F.col("versions") >= 2) & ~F.col("first.clash") & ~F.col("latest.clash"))
     cases, cost = spec.measures
     return kept.select(
@@ -107,3 +113,27 @@ def restatement_drift(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFA
         F.col(f"first.v.{cases}").alias("first_cases"), F.col(f"latest.v.{cases}").alias("latest_cases"),
         F.col(f"first.v.{cost}").alias("first_unit_cost"), F.col(f"latest.v.{cost}").alias("latest_unit_cost"),
         (F.col(f"latest.v.{cases}") - F.col(f"first.v.{cases}")).alias("cases_change"))
+
+
+def restatement_impact(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT) -> DataFrame:
+    """How restatements moved monthly totals: first-delivered against current versions.
+
+    Per month and service: total cases over every cell's first version (cells whose first load
+    time holds conflicting rows left out), total cases over the current versions (cells whose
+    latest load time conflicts left out), their difference, and the cells delivered more than
+    once. Sums skip NULL terms and are NULL over none.
+    """
+    versions = cell_versions(read_observed(spark, base_dir), spec)
+    cases = spec.measures[0]
+    first_ok, latest_ok = ~F.col("first.clash"), ~F.col("latest.clash")
+    rows = versions.select(
+        F.col(f"latest.v.{spec.period}").alias(spec.period), F.col(f"latest.v.{spec.service}").alias(spec.service),
+        F.when(first_ok, F.col(f"first.v.{cases}")).alias("_first"),
+        F.when(latest_ok, F.col(f"latest.v.{cases}")).alias("_latest"),
+        (F.col("versions") >= 2).alias("_restated"))
+    agg = rows.groupBy(spec.period, spec.service).agg(
+        F.sum("_first").alias("first_total_cases"), F.sum("_latest").alias("current_total_cases"),
+        F.count_if("_restated").alias("n_restated"))
+    return agg.select(spec.period, spec.service, "first_total_cases", "current_total_cases",
+                      (F.col("current_total_cases") - F.col("first_total_cases")).alias("cases_change"),
+                      "n_restated")
