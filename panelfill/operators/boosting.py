@@ -102,13 +102,13 @@ class BoostModel:
         meta = {"features": self.features, "categorical": self.categorical, "init": self.init,
                 "learning_rate": self.learning_rate, "log_target": self.log_target, "floor": self.floor,
                 "best_round": self.best_round, "rounds": len(self.trees)}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").json(
             f"{path}/meta")
         leaf_rows = [(i, int(k), float(v)) for i, leaves in enumerate(self.leaves) for k, v in leaves.items()]
-        spark.createDataFrame(leaf_rows, "round int, leaf int, value double").write.mode("overwrite").parquet(
+        spark.createDataFrame(leaf_rows, "round int, leaf int, value double").write.mode("errorifexists").parquet(
             f"{path}/leaves")
         for i, tree in enumerate(self.trees):
-            tree.write().overwrite().save(f"{path}/trees/{i:05d}")
+            tree.write().save(f"{path}/trees/{i:05d}")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> BoostModel:

@@ -2,6 +2,7 @@
 
 Scratch output goes under the session's ``spark.checkpoint.dir`` (a shared folder on a cluster).
 Only a local session without one gets a fresh private folder under the system temp directory.
+Writers refuse an existing path: nothing here deletes data it did not create.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def write_panel(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT, buckets:
     """
     (panel.withColumn(SERIES_BUCKET, series_bucket(spec, buckets))
      .sortWithinPartitions(SERIES_BUCKET, *spec.series, spec.period, spec.key)
-     .write.mode("overwrite").partitionBy(SERIES_BUCKET).parquet(path))
+     .write.mode("errorifexists").partitionBy(SERIES_BUCKET).parquet(path))
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -81,9 +82,9 @@ def write_submission(predictions: DataFrame, path: str, key: str = "row_id") ->
 
     The range-partitioned sort keeps the order across part files, so no single task holds all rows.
     """
-    predictions.orderBy(key).write.mode("overwrite").option("header", True).csv(path)
+    predictions.orderBy(key).write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Writes rejected row_ids with their reasons, partitioned by source table and reason."""
-    rejected.write.mode("overwrite").partitionBy("source", "reason").parquet(path)
+    rejected.write.mode("errorifexists").partitionBy("source", "reason").parquet(path)

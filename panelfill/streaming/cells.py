@@ -6,15 +6,17 @@ current when both agree, so the result depends only on which rows arrived, not o
 batching or repeats: an earlier version never replaces a later one, however late it is read.
 
 Each micro-batch emits the new state of the row_ids it touched (update mode). ``foreachBatch``
-appends them to a cell log partitioned by series bucket and batch id, overwriting that batch's
-partitions, so a batch replayed after a restart rewrites the same rows instead of adding them
-twice, and a reader interested in a few series reads only their buckets. The current
+appends them to a cell log partitioned by batch id and series bucket. Each write is a separate
+attempt folder that counts once complete, and readers take one committed attempt per batch, so a
+batch replayed after a restart is never counted twice and nothing is overwritten; a reader
+interested in a few series reads only their buckets. The current
 table is the latest log entry per row_id; conflicting row_ids sit in it flagged, which is the
 quarantine, until a later version arrives.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,18 +63,47 @@ def state_rows(state: DataFrame, value_columns: list[str], spec: PanelSpec = DEF
         "versions", (~F.col("hi.v").eqNullSafe(F.col("lo.v"))).alias("conflict"))
 
 
+ATTEMPT = "attempt"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, spec: PanelSpec | None = None) -> None:
-    """Writes one micro-batch's rows as partition ``batch_id``, replacing it if it exists.
+    """Appends one micro-batch's rows to a log as a new attempt of partition ``batch_id``.
 
-    With ``spec`` the rows are also partitioned by series bucket, so that readers interested in a
-    few series read only their buckets.
+    Every attempt goes to its own folder and counts once its ``_SUCCESS`` marker exists; a batch
+    replayed after a restart writes another attempt with the same rows, and readers take one
+    committed attempt per batch. Nothing is overwritten or deleted. With ``spec`` the rows are
+    also partitioned by series bucket, so readers interested in a few series read only those.
     """
-    out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-    parts = [BATCH]
-    if spec is not None:
-        out = out.withColumn(SERIES_BUCKET, series_bucket(spec))
-        parts = [SERIES_BUCKET, BATCH]
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    target = f"{path}/{BATCH}={int(batch_id)}/{ATTEMPT}=a{uuid.uuid4().hex}"
+    out = df.drop(BATCH)
+    writer = out.withColumn(SERIES_BUCKET, series_bucket(spec)).write.partitionBy(SERIES_BUCKET) \
+        if spec is not None else out.write
+    writer.mode("errorifexists").parquet(target)
+
+
+def committed_attempts(spark: SparkSession, path: str, after: int | None = None) -> list[str]:
+    """One committed attempt per batch of a log (the first by name), for batches after ``after``."""
+    fs, root, jvm = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    chosen = []
+    for batch_dir in fs.listStatus(root):
+        name = batch_dir.getPath().getName()
+        if not name.startswith(f"{BATCH}="):
+            continue
+        if after is not None and int(name.split("=", 1)[1]) <= after:
+            continue
+        done = sorted(a.getPath().getName().split("=", 1)[1] for a in fs.listStatus(batch_dir.getPath())
+                      if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if done:
+            chosen.append(done[0])
+    return chosen
 
 
 def touched_buckets(changed: DataFrame, spec: PanelSpec = DEFAULT) -> list[int]:
@@ -83,43 +114,49 @@ def touched_buckets(changed: DataFrame, spec: PanelSpec = DEFAULT) -> list[int]:
 SNAPSHOTS = "_snapshots"
 
 
-def _newest_snapshot(spark: SparkSession, path: str) -> int | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{path}{SNAPSHOTS}")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    fs, root, jvm = _fs(spark, f"{path}{SNAPSHOTS}")
     if not fs.exists(root):
         return None
-    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(root)
-            if st.getPath().getName().startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS"))]
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append((int(name.split("=", 1)[1].split("-", 1)[0]), name))
     return max(done) if done else None
 
 
 def _log_rows(spark: SparkSession, path: str, buckets: list[int] | None) -> DataFrame:
-    """Log entries newer than the newest snapshot, plus that snapshot as of its batch id."""
-    log = spark.read.parquet(path)
+    """Committed log entries newer than the newest snapshot, plus that snapshot at its batch id."""
     snap = _newest_snapshot(spark, path)
+    attempts = committed_attempts(spark, path, after=snap[0] if snap else None)
+    parts = []
     if snap is not None:
-        base = spark.read.parquet(f"{path}{SNAPSHOTS}/upto={snap}").withColumn(BATCH, F.lit(snap).cast("long"))
-        log = base.unionByName(log.where(F.col(BATCH) > snap))
+        parts.append(spark.read.parquet(f"{path}{SNAPSHOTS}/{snap[1]}").withColumn(BATCH, F.lit(snap[0]).cast("long")))
+    if attempts or not parts:
+        log = spark.read.parquet(path).where(F.col(ATTEMPT).isin(attempts)).drop(ATTEMPT)
+        parts.append(log.withColumn(BATCH, F.col(BATCH).cast("long")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     if buckets is not None:
-        log = log.where(F.col(SERIES_BUCKET).isin(buckets))
-    return log.drop(SERIES_BUCKET) if SERIES_BUCKET in log.columns else log
+        out = out.where(F.col(SERIES_BUCKET).isin(buckets))
+    return out.drop(SERIES_BUCKET) if SERIES_BUCKET in out.columns else out
 
 
 def compact_log(spark: SparkSession, path: str, keys: list[str], spec: PanelSpec | None = None) -> int:
     """Writes the latest entry per key as a snapshot; later reads skip every older batch.
 
-    The snapshot folder is named by the newest batch it covers and only counts once complete, so a
-    compaction that fails midway leaves readers on the previous state. Returns that batch id.
+    The snapshot folder is named by the newest batch it covers plus a unique suffix and only
+    counts once complete, so a compaction that fails midway leaves readers on the previous state.
+    Returns that batch id.
     """
-    upto = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    upto = max(int(r[0]) for r in spark.read.parquet(path).select(BATCH).distinct().collect())
     latest = read_latest(spark, path, keys)
     out = latest.withColumn(SERIES_BUCKET, series_bucket(spec)) if spec is not None else latest
-    writer = out.write.mode("overwrite")
-    writer = writer.partitionBy(SERIES_BUCKET) if spec is not None else writer
-    writer.parquet(f"{path}{SNAPSHOTS}/upto={int(upto)}")
-    return int(upto)
+    writer = out.write.partitionBy(SERIES_BUCKET) if spec is not None else out.write
+    writer.mode("errorifexists").parquet(f"{path}{SNAPSHOTS}/upto={upto}-{uuid.uuid4().hex}")
+    return upto
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], buckets: list[int] | None = None) -> DataFrame:

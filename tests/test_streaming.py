@@ -93,3 +93,21 @@ def test_versions_count_distinct_rows(spark, odd_dir):
     got = read_current_cells(spark, out).select("row_id", "versions")
     assert got.join(expected, "row_id").where(F.col("versions") != F.col("count")).count() == 0
     assert got.join(expected, "row_id").count() == got.count()
+
+
+def test_replayed_batches_count_once(spark):
+    from panelfill.streaming.cells import committed_attempts, read_latest, write_batch
+
+    log = tempfile.mkdtemp(prefix="panelfill-log-") + "/log"
+    rows = spark.createDataFrame([(1, 10.0), (2, 20.0)], "row_id long, v double")
+    write_batch(rows, log, 0)
+    write_batch(rows, log, 0)  # the same batch again, as after a restart
+    write_batch(spark.createDataFrame([(1, 11.0)], "row_id long, v double"), log, 1)
+    # An attempt that never completed: a folder without its _SUCCESS marker.
+    broken = spark.createDataFrame([(3, 30.0)], "row_id long, v double")
+    broken.write.parquet(f"{log}/batch_id=2/attempt=azzz")
+    import os
+    os.remove(f"{log}/batch_id=2/attempt=azzz/_SUCCESS")
+    assert len(committed_attempts(spark, log)) == 2
+    got = {r["row_id"]: r["v"] for r in read_latest(spark, log, ["row_id"]).collect()}
+    assert got == {1: 11.0, 2: 20.0}
