@@ -8,6 +8,8 @@ seed. Only the end of a shard doesn't fill a sequence: it is cut into lengths th
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -27,13 +29,24 @@ SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
                 "ids array<int>")
 
 
+class _Known(dict):
+    """Ids by word; a word that isn't there is noted and gives None."""
+
+    def __init__(self):
+        super().__init__()
+        self.missed: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> None:
+        self.missed.append(word)
+
+
 class WordTokenizer:
-    """Token ids of texts from a tokenizer that never joins text across white space.
+    """Token ids of texts from a tokenizer that ignores case and never joins text across white space.
 
     Words repeat, so the ids of each are computed once and remembered.
     """
@@ -43,21 +56,51 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(definition)["model"]["end_of_word_suffix"]
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.known = _Known()
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct words. Those of letters alone are encoded together and cut at closing tokens."""
+        texts = [w.decode() for w in words]
+        if all(map(str.isalpha, texts)):
+            ids = np.array(self.tokenizer.encode(" ".join(texts), add_special_tokens=False).ids, "<u4")
+            ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
+            if len(ends) == len(words):
+                data = ids.tobytes()
+                return [data[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Adds words; a sentence's mark after a letter has ids of its own, so the word is looked up without it."""
+        split = {}
+        for word in words:
+            plain = word if b"<|" in word else word.lower()  # special tokens are told by case
+            tail = plain[-1:] if plain[-1:] in b".,;:!?" and plain[-2:-1].isalpha() else b""
+            split[word] = plain[:len(plain) - len(tail)], tail
+        new = {part for parts in split.values() for part in parts if part}.difference(self.known)
+        letters = [w for w in new if w.decode().isalpha()]
+        for group in (letters, list(new.difference(letters))):
+            for start in range(0, len(group), 500):
+                self.known.update(zip(group[start:start + 500], self._encode_words(group[start:start + 500])))
+        for word, (plain, tail) in split.items():
+            self.known[word] = self.known[plain] + (self.known[tail] if tail else b"")
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, then ``end_id``."""
-        words = [t.encode().split() if t else [] for t in texts]
-        new = list(set().union(*words).difference(self.known)) if words else []
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            new = list(set().union(*words))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        end, get = np.array([end_id], "<u4").tobytes(), self.known.__getitem__
-        return [b"".join(map(get, w)) + end for w in words]
+        words = [t.encode().split() if t else [] for t in texts]
+        flat = list(itertools.chain.from_iterable(words))
+        ids = list(map(self.known.__getitem__, flat))
+        if self.known.missed:
+            self._learn(set(self.known.missed))
+            self.known.missed.clear()
+            for place in [i for i, found in enumerate(ids) if found is None]:
+                ids[place] = self.known[flat[place]]
+        end, ends = np.array([end_id], "<u4").tobytes(), np.cumsum([len(w) for w in words]).tolist()
+        return [b"".join(ids[a:b]) + end for a, b in zip([0, *ends[:-1]], ends)]
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -81,13 +124,16 @@ def tokenize(spark: SparkSession, text: str, tokenizer_file: str, end_id: int =
 
 
 def _document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(0, np.int64)
+    counts, seen = np.zeros(0, np.int64), np.zeros(0, bool)
     for batch in batches:
         for ids in batch["ids"]:
-            terms = np.unique(np.frombuffer(ids, "<u4"))
-            if terms[-1] >= len(counts):
-                counts = np.pad(counts, (0, int(terms[-1]) + 1 - len(counts)))
-            counts[terms] += 1
+            terms = np.frombuffer(ids, "<u4")
+            if terms.max() >= len(counts):
+                counts = np.pad(counts, (0, int(terms.max()) + 1 - len(counts)))
+                seen = np.zeros(len(counts), bool)
+            seen[terms] = True
+            counts += seen
+            seen[terms] = False
     used = np.flatnonzero(counts)
     yield pd.DataFrame({"term": used, "n": counts[used]})
 
