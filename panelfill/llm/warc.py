@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 DERIVED_SCHEMA = ("id long, record_id string, warc_type string, refers_to string, target_uri string, source_digest string, "
                   "block_digest string, content string, record binary")
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|title|head)\b.*?</\1\s*>", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|pre|blockquote|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
@@ -41,7 +41,7 @@ def header(headers: list[tuple[str, str]], name: str) -> str | None:
 
 
 def page_text(markup: str) -> str:
-    """Text of a page: one line for each block, without scripts, styles, comments and empty lines."""
+    """Text of a page: one line for each block, without title, scripts, styles, comments and empty lines."""
     text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", markup))))
     return "\n".join(line for line in (" ".join(raw.split()) for raw in text.split("\n")) if line)
 
