@@ -19,7 +19,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 #: Labelled rows per language that the model is fitted on; about so many, chosen by a hash of the text.
 SAMPLE_ROWS = 3_000
-SMOOTHING = 0.5
+SMOOTHING = 0.02
 EM_STEPS = 30
 SCORE_SCHEMA = "lang_pred string, score double, languages array<string>, proportions array<double>"
 
