@@ -90,7 +90,8 @@ def mix(docs: DataFrame, weights=cyclic_weights, block_words: int = BLOCK_WORDS,
     ``weights`` adds ``weight`` to a table of ``source, source_size``. NULL is a source like others.
     Documents without words have no pieces. Repeated rows each count. Reruns give the same mixture.
     """
-    rows = docs.select("doc_id", "source", F.col("size").cast("long").alias("size"))
+    # Sizes come from texts: they are counted once, and every later step reads three narrow columns.
+    rows = stored(docs.select("doc_id", "source", F.col("size").cast("long").alias("size")), "sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(capped_targets(weights(sizes))
                      .withColumn("source_key", F.struct(F.col("source").isNull().alias("none"), F.coalesce("source", F.lit("")).alias("name")))
