@@ -28,6 +28,9 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
         F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
                  F.col(a).cast("double").alias("_xv"), F.col(b).cast("double").alias("_yv"))
         for a, b in pairs])))
+    # A pair is listed with n = 0 even if there is no row at all.
+    bare = df.sparkSession.createDataFrame([(a, b, None, None) for a, b in pairs], stacked.schema)
+    stacked = stacked.unionByName(bare)
     n, r = pearson(F.col("_xv"), F.col("_yv"))
     return stacked.groupBy("x", "y").agg(n.alias("n"), r.alias("r"))
 
@@ -51,6 +54,8 @@ def focus_correlations(df: DataFrame, terms: Sequence[str], targets: Sequence[st
     """One row per term: its correlation ``r_<target>`` with each target column."""
     stacked = df.select(*[F.col(t).cast("double").alias(f"_t_{t}") for t in targets], F.inline(F.array(*[
         F.struct(F.lit(c).alias("term"), F.col(c).cast("double").alias("_v")) for c in terms])))
+    bare = df.sparkSession.createDataFrame([(*[None] * len(targets), c, None) for c in terms], stacked.schema)
+    stacked = stacked.unionByName(bare)
     aggs = []
     for t in targets:
         _, r = pearson(F.col("_v"), F.col(f"_t_{t}"))

@@ -44,7 +44,8 @@ def reject_invalid_rows(spark: SparkSession, base_dir: str, path: str | None = N
     """Writes every rejected row_id with its reason to a quarantine table and returns it."""
     path = path or scratch_path(spark, "quarantine")
     write_quarantine(invalid_rows(read_observed(spark, base_dir), read_missing(spark, base_dir)), path)
-    return spark.read.parquet(path).select("source", "row_id", "reason")
+    # With its schema given, a quarantine table without rows reads back as an empty one.
+    return spark.read.schema("row_id long, source string, reason string").parquet(path).select("source", "row_id", "reason")
 
 
 def check_panel_keys(spark: SparkSession, base_dir: str, spec: PanelSpec = DEFAULT) -> DataFrame:

@@ -66,7 +66,7 @@ def state_rows(state: DataFrame, value_columns: list[str], spec: PanelSpec = DEF
 ATTEMPT = "attempt"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -89,7 +89,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, spec: PanelSpec | None
 
 def committed_attempts(spark: SparkSession, path: str, after: int | None = None) -> list[str]:
     """One committed attempt per batch of a log (the first by name), for batches after ``after``."""
-    fs, root, jvm = _fs(spark, path)
+    fs, root, jvm = file_system(spark, path)
     if not fs.exists(root):
         return []
     chosen = []
@@ -115,7 +115,7 @@ SNAPSHOTS = "_snapshots"
 
 
 def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    fs, root, jvm = _fs(spark, f"{path}{SNAPSHOTS}")
+    fs, root, jvm = file_system(spark, f"{path}{SNAPSHOTS}")
     if not fs.exists(root):
         return None
     done = []
@@ -151,7 +151,8 @@ def compact_log(spark: SparkSession, path: str, keys: list[str], spec: PanelSpec
     counts once complete, so a compaction that fails midway leaves readers on the previous state.
     Returns that batch id.
     """
-    upto = max(int(r[0]) for r in spark.read.parquet(path).select(BATCH).distinct().collect())
+    # Only finished batches count: one that broke off is written again under its own id.
+    upto = int(_log_rows(spark, path, None).agg(F.max(BATCH)).first()[0])
     latest = read_latest(spark, path, keys)
     out = latest.withColumn(SERIES_BUCKET, series_bucket(spec)) if spec is not None else latest
     writer = out.write.partitionBy(SERIES_BUCKET) if spec is not None else out.write

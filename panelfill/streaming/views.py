@@ -24,18 +24,12 @@ from panelfill.operators.windows import next_age, next_observed, prev_age, prev_
 from panelfill.sources.cells import assemble_panel
 from panelfill.sources.tables import OBSERVED_SCHEMA
 from panelfill.spec import DEFAULT, TRAIN, PanelSpec
-from panelfill.streaming.cells import read_current_cells, read_latest, touched_buckets, write_batch
+from panelfill.streaming.cells import committed_attempts, read_current_cells, read_latest, touched_buckets, write_batch
 
 ROLLUP_LOG = "monthly_rollup_log"
 FEATURES_LOG = "neighbour_log"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def rollup_of(cells: DataFrame) -> DataFrame:
     cost = F.col("unit_cost") * F.col("cases")
     agg = cells.groupBy("period", "service").agg(F.sum("cases").alias("total_cases"),
@@ -105,7 +99,7 @@ def neighbour_handler(spark: SparkSession, out_dir: str, missing: DataFrame, spe
 def initialise_neighbours(spark: SparkSession, out_dir: str, missing: DataFrame, spec: PanelSpec = DEFAULT) -> None:
     """Writes the features of the open cells before any delivery (batch -1), once per output folder."""
     log_path = f"{out_dir}/{FEATURES_LOG}"
-    if _exists(spark, log_path):
+    if committed_attempts(spark, log_path):
         return
     wanted = (spec.key, *spec.attributes)
     fields = T.StructType([f for f in OBSERVED_SCHEMA.fields if f.name in wanted])
