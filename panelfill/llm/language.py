@@ -42,8 +42,9 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            counts = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
-            counts += np.bincount(trigram_buckets(text), minlength=BUCKETS)
+            counts = totals.setdefault(lang, np.zeros(BUCKETS))
+            # Roots keep one long text that repeats itself from outweighing all others.
+            counts += np.sqrt(np.bincount(trigram_buckets(text), minlength=BUCKETS))
     for lang, counts in totals.items():
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"lang": lang, "bucket": used, "n": counts[used]})
@@ -105,7 +106,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     sample = (rows.join(F.broadcast(sizes), "lang") if sizes.count() <= BUCKETS else rows.join(sizes, "lang"))
     counts = (sample.where(chance < F.lit(float(sample_rows)) / F.col("rows_of_lang")).select("lang", "text")
-              .mapInPandas(_count, "lang string, bucket long, n long")
+              .mapInPandas(_count, "lang string, bucket long, n double")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(counts["lang"].unique())
     table = np.zeros((len(names), BUCKETS))

@@ -19,13 +19,13 @@ def rows(count: int = 60, seed: int = 1) -> list[tuple]:
     The columns after ``n_chars`` clash with names that the operators use inside.
     """
     rng = random.Random(seed)
-    passage = sentence(rng, "en", 40)
+    passages = {lang: sentence(rng, lang, 40) for lang in SYLLABLES}
     made = []
     for i in range(count):
         lang = rng.choice(["en", "en", "de"])
         text = sentence(rng, lang, rng.randint(5, 80))
         if i % 7 == 0:
-            text = f"{text}\n{passage} {sentence(rng, lang, 5)}"
+            text = f"{text}\n{passages[lang]} {sentence(rng, lang, 5)}"
         if i % 10 == 9:
             text = made[i - 4][1].replace(" ", "  ")
         made.append((i, text, lang, f"s{i % 3}" if i % 2 else "s0"))

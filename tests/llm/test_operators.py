@@ -74,7 +74,7 @@ def test_language_of_held_out_texts(spark, docs, none):
             assert r.f.lang_pred == "und" and r.f.score == 0
         elif r.doc_id is not None and r.doc_id % 4 == 2 and r.doc_id < 60:
             assert r.f.lang_pred == r.lang
-    # Without the English passage that German rows share, and the row that repeats one word.
+    # Without the shared passages and the row that repeats one word.
     model = language.train(docs.where("doc_id < 60 and doc_id % 7 != 0"))
     english, german = (" ".join(r[1] for r in ROWS[:60] if r[2] == lang and r[0] % 7) for lang in ("en", "de"))
     length = min(len(english), len(german))
