@@ -16,8 +16,10 @@ leaf's cumulative scan runs over at most a bounded number of bins, so a leaf hol
 share of all rows never lands in one task. Scores are checkpointed every few rounds to cut the
 lineage the rounds build up.
 
-Categorical inputs are indexed to their most frequent levels (``max_categories``), rarer and
-unseen levels sharing one index, so tree bins stay bounded however many regions there are.
+Every level of a categorical input gets a numeric code: its mean target on a log scale. The best
+split of the levels in two is always a cut in that order, so trees need no list of levels and treat
+ten regions and a million alike. A fitting row's code comes from other parts of the rows than its
+own (see ``category_codes``), so its own target doesn't leak into its inputs.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
@@ -35,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelfill.functions.columns import clip_lower, seeded_uniform
-from panelfill.sources.sinks import checkpoint_root
+from panelfill.sources.sinks import checkpoint_root, scratch_path
 
 REFIT_STEP = 1e-3  # bin width of sign(r) * log1p(|r|) in the leaf-median histogram
 CHECKPOINT_EVERY = 5
@@ -50,10 +52,9 @@ class BoostParams:
     learning_rate: float = 0.1
     row_fraction: float = 0.9
     feature_fraction: float = 0.9
-    max_depth: int = 8  # at most 256 leaves
+    max_depth: int = 8  # at most 255 leaves, one less than a full tree has
     min_rows_per_leaf: int = 255
-    max_categories: int = 63  # most frequent levels kept per categorical input
-    max_bins: int = 64  # tree bins per input; must exceed max_categories
+    max_bins: int = 255  # tree bins per input
     seed: int = 2021
     patience: int | None = None  # rounds without a better validation score before stopping
     log_target: bool = False
@@ -62,10 +63,15 @@ class BoostParams:
 
 @dataclass
 class BoostModel:
-    """A fitted booster: starting value, one tree and its leaf values per round, input encoding."""
+    """A fitted booster: starting value, one tree and its leaf values per round, input encoding.
+
+    ``codes`` has a row per category level, so it stays a table; ``mean_code`` stands for unseen levels.
+    """
 
     features: list[str]
-    categorical: dict[str, list[str]]
+    categorical: list[str]
+    codes: DataFrame
+    mean_code: float
     init: float
     learning_rate: float
     trees: list[RandomForestRegressionModel] = field(default_factory=list)
@@ -91,7 +97,7 @@ class BoostModel:
 
     def predict(self, df: DataFrame, out: str = "prediction", rounds: int | None = None) -> DataFrame:
         """Adds ``out``: the prediction of every row, floored, never NULL."""
-        encoded = encode(df, self.features, self.categorical)
+        encoded = encode(df, self.features, self.categorical, self.codes, self.mean_code)
         rounds = rounds if rounds is not None else (self.best_round or len(self.trees))
         scored = self.raw_scores(encoded, rounds)
         value = F.expm1(F.col("_score")) if self.log_target else F.col("_score")
@@ -99,11 +105,13 @@ class BoostModel:
 
     # ----- persistence ---------------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
-        meta = {"features": self.features, "categorical": self.categorical, "init": self.init,
+        meta = {"features": self.features, "categorical": self.categorical,
+                "mean_code": self.mean_code, "init": self.init,
                 "learning_rate": self.learning_rate, "log_target": self.log_target, "floor": self.floor,
                 "best_round": self.best_round, "rounds": len(self.trees)}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("errorifexists").json(
             f"{path}/meta")
+        self.codes.write.mode("errorifexists").parquet(f"{path}/codes")
         leaf_rows = [(i, int(k), float(v)) for i, leaves in enumerate(self.leaves) for k, v in leaves.items()]
         spark.createDataFrame(leaf_rows, "round int, leaf int, value double").write.mode("errorifexists").parquet(
             f"{path}/leaves")
@@ -117,8 +125,20 @@ class BoostModel:
         for r in spark.read.parquet(f"{path}/leaves").collect():
             leaves[r["round"]][r["leaf"]] = r["value"]
         trees = [RandomForestRegressionModel.load(f"{path}/trees/{i:05d}") for i in range(meta["rounds"])]
-        return BoostModel(meta["features"], meta["categorical"], meta["init"], meta["learning_rate"], trees, leaves,
-                          meta["log_target"], meta["floor"], meta["best_round"])
+        codes = spark.read.schema(CODE_SCHEMA).parquet(f"{path}/codes")
+        return BoostModel(meta["features"], meta["categorical"], codes, meta["mean_code"], meta["init"],
+                          meta["learning_rate"], trees, leaves, meta["log_target"], meta["floor"], meta["best_round"])
+
+
+def is_full(nodes: int | Column, max_depth: int) -> bool | Column:
+    """Whether a tree of ``nodes`` nodes has every leaf that its depth allows."""
+    return nodes == 2 ** (max_depth + 1) - 1
+
+
+def _leaf(tree: RandomForestRegressionModel) -> Column:
+    """Leaf of a scored row. A full tree's first two leaves, which share a parent, count as one."""
+    leaf = vector_to_array("_leaf")[0].cast("int")
+    return F.greatest(leaf, F.lit(1)) if is_full(tree.totalNumNodes, tree.getMaxDepth()) else leaf
 
 
 def _add_round(df: DataFrame, tree: RandomForestRegressionModel, leaves: dict[int, float], rate: float,
@@ -127,40 +147,64 @@ def _add_round(df: DataFrame, tree: RandomForestRegressionModel, leaves: dict[in
     tree.setLeafCol("_leaf")
     with_leaf = tree.transform(df.drop("_leaf")) if "_leaf" in df.columns else tree.transform(df)
     table = F.create_map(*[x for k, v in sorted(leaves.items()) for x in (F.lit(int(k)), F.lit(float(v)))])
-    leaf = vector_to_array("_leaf")[0].cast("int")
-    step = F.coalesce(F.try_element_at(table, leaf), F.lit(0.0))
+    step = F.coalesce(F.try_element_at(table, _leaf(tree)), F.lit(0.0))
     return with_leaf.withColumn(out, F.col(out) + F.lit(rate) * step).drop("_leaf", "prediction")
 
 
 # ----- encoding ------------------------------------------------------------------------------
-def category_levels(train: DataFrame, columns: Sequence[str], max_categories: int) -> dict[str, list[str]]:
-    """The most frequent levels of each categorical column in the training rows (ties by value)."""
-    levels = {}
+CODE_SCHEMA = "feature string, level string, part int, code double"
+CODE_PARTS = 5
+ALL_PARTS = -1  # the code of rows that the model wasn't fitted on
+PRIOR_ROWS = 10  # a level's mean counts against this many rows at the overall mean
+
+
+def _code_part(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(CODE_PARTS)).cast("int")
+
+
+def _log_target(y: str) -> Column:
+    """Target on a log scale, as a decimal: its sums don't depend on the order of rows."""
+    return (F.signum(F.col(y)) * F.log1p(F.abs(F.col(y)))).cast("decimal(28,12)")
+
+
+def category_codes(rows: DataFrame, columns: Sequence[str], target: str, key: str, mean: float) -> DataFrame:
+    """``feature, level, part, code`` for every level of the categorical columns.
+
+    Rows are dealt into ``CODE_PARTS`` parts by key. A level has one code for each part, the mean over
+    the other parts' rows, and one over all rows (``ALL_PARTS``). NULL is no level.
+    """
+    tables = rows.sparkSession.createDataFrame([], CODE_SCHEMA)
     for c in columns:
-        top = (train.groupBy(F.col(c).cast("string").alias("v")).count()
-               .where(F.col("v").isNotNull())
-               .orderBy(F.col("count").desc(), F.col("v")).limit(max_categories).collect())
-        levels[c] = [r["v"] for r in top]
-    return levels
-
-
-def _category_index(c: str, levels: list[str]) -> Column:
-    other = len(levels)
-    if levels:
-        table = F.create_map(*[x for i, v in enumerate(levels) for x in (F.lit(v), F.lit(float(i)))])
-        idx = F.coalesce(F.try_element_at(table, F.col(c).cast("string")), F.lit(float(other)))
-    else:
-        idx = F.lit(float(other))
-    meta = {"ml_attr": {"type": "nominal", "name": c, "vals": [*levels, "__other__"]}}
-    return idx.alias(c, metadata=meta)
-
-
-def encode(df: DataFrame, features: Sequence[str], categorical: dict[str, list[str]]) -> DataFrame:
-    """Adds the ``features`` vector: categorical columns as bounded indexes, others as doubles."""
-    idx = df.withColumns({f"_f_{c}": (_category_index(c, categorical[c]) if c in categorical
-                                      else F.col(c).cast("double")) for c in features})
+        parts = (rows.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("level"), _code_part(key).alias("part"))
+                 .agg(F.sum(_log_target(target)).cast("double").alias("s"), F.count(F.lit(1)).alias("n")))
+        none = F.struct(F.lit(ALL_PARTS).alias("part"), F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("n"))
+        # A level has at most CODE_PARTS entries here.
+        levels = parts.groupBy("level").agg(F.sort_array(F.collect_list(F.struct("part", "s", "n"))).alias("own"))
+        left_out = levels.select("level", F.aggregate("own.s", F.lit(0.0), lambda a, b: a + b).alias("s"),
+                                 F.aggregate("own.n", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"),
+                                 F.explode(F.array_append("own", none)).alias("out"))
+        others = F.coalesce(F.try_divide(F.col("s") - F.col("out.s"), F.col("n") - F.col("out.n")), F.lit(mean))
+        # All codes of a level lean equally towards the overall mean, or fitting and new rows would differ.
+        code = (others * F.col("n") + PRIOR_ROWS * mean) / (F.col("n") + PRIOR_ROWS)
+        tables = tables.unionByName(left_out.select(F.lit(c).alias("feature"), "level", "out.part", code.alias("code")))
+    return tables
+
+
+def encode(df: DataFrame, features: Sequence[str], categorical: Sequence[str], codes: DataFrame, mean_code: float,
+           part: Column | None = None) -> DataFrame:
+    """Adds the ``features`` vector: categorical columns as codes, others as doubles.
+
+    ``part`` is given for the rows that the codes were made from. The tables of codes are joined by level.
+    """
+    out = df.withColumn("_part", F.lit(ALL_PARTS) if part is None else part)
+    for c in categorical:
+        table = codes.where(F.col("feature") == c).select(F.col("level").alias("_level"), F.col("part").alias("_part"),
+                                                          F.col("code").alias(f"_f_{c}"))
+        out = out.withColumn("_level", F.col(c).cast("string")).join(table, ["_level", "_part"], "left").drop("_level")
+    out = out.drop("_part").withColumns({f"_f_{c}": F.coalesce(f"_f_{c}", F.lit(mean_code)) if c in categorical
+                                         else F.col(c).cast("double") for c in features})
     assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="features", handleInvalid="error")
-    return assembler.transform(idx).drop(*[f"_f_{c}" for c in features])
+    return assembler.transform(out).drop(*[f"_f_{c}" for c in features])
 
 
 # ----- fitting -------------------------------------------------------------------------------
@@ -202,21 +246,26 @@ def fit_boost(train: DataFrame, target: str, features: Sequence[str], categorica
     """
     spark = train.sparkSession
     rows = train.where(F.col(target).isNotNull())
-    levels = category_levels(rows, categorical, params.max_categories)
+    categorical = [c for c in features if c in categorical]
+    mean_code = float(rows.agg(F.avg(_log_target(target))).first()[0] or 0.0)
+    codes_path = scratch_path(spark, "category-codes")
+    category_codes(rows, categorical, target, key, mean_code).write.parquet(codes_path)
+    codes = spark.read.schema(CODE_SCHEMA).parquet(codes_path)
     y = F.log1p(F.col(target)) if params.log_target else F.col(target).cast("double")
-    base = encode(rows, features, levels).select(key, y.alias("_y"), "features").withColumn("_w", _weight(F.col("_y")))
+    base = encode(rows, features, categorical, codes, mean_code, _code_part(key)).select(key, y.alias("_y"), "features").withColumn("_w", _weight(F.col("_y")))
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     init = weighted_medians(base, None, "_y", "_w")[None]
-    model = BoostModel(list(features), levels, float(init), params.learning_rate, log_target=params.log_target,
+    model = BoostModel(list(features), categorical, codes, mean_code, float(init), params.learning_rate, log_target=params.log_target,
                        floor=params.floor)
 
     scored = base.withColumn("_score", F.lit(float(init)))
-    vscored = None
+    vbase = vscored = None
     if valid is not None:
         vrows = valid.where(F.col(target).isNotNull())
         vy = F.log1p(F.col(target)) if params.log_target else F.col(target).cast("double")
-        vscored = encode(vrows, features, levels).select(key, vy.alias("_y"), "features") \
-            .withColumn("_score", F.lit(float(init))).persist(StorageLevel.MEMORY_AND_DISK)
+        vbase = (encode(vrows, features, categorical, codes, mean_code).select(key, vy.alias("_y"), "features")
+                 .withColumn("_score", F.lit(float(init))).persist(StorageLevel.MEMORY_AND_DISK))
+        vscored = vbase
 
     strategy = "all" if params.feature_fraction >= 1 else str(params.feature_fraction)
     curve: list[tuple[int, float, float | None]] = []
@@ -232,7 +281,7 @@ def fit_boost(train: DataFrame, target: str, features: Sequence[str], categorica
                                        maxDepth=params.max_depth, minInstancesPerNode=params.min_rows_per_leaf,
                                        maxBins=params.max_bins, seed=params.seed + rnd, leafCol="_leaf")
         tree = forest.fit(bag)
-        leafed = tree.transform(bag).withColumn("_leaf_id", vector_to_array("_leaf")[0].cast("int"))
+        leafed = tree.transform(bag).withColumn("_leaf_id", _leaf(tree))
         leaves = weighted_medians(leafed, "_leaf_id", "_r", "_w")
         bag.unpersist()
         model.trees.append(tree)
@@ -260,8 +309,8 @@ def fit_boost(train: DataFrame, target: str, features: Sequence[str], categorica
                 break
     model.best_round = best_round if (vscored is not None and params.patience is not None) else None
     base.unpersist()
-    if vscored is not None:
-        vscored.unpersist()
+    if vbase is not None:
+        vbase.unpersist()
     return model, curve
 
 
@@ -284,7 +333,3 @@ def _score_mape(scored: DataFrame | None, log_target: bool) -> float | None:
 
 def with_params(params: BoostParams, **changes) -> BoostParams:
     return replace(params, **changes)
-
-
-def params_dict(params: BoostParams) -> dict:
-    return asdict(params)

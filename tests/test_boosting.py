@@ -6,14 +6,15 @@ level times noise, with rare spikes down to a twentieth. Every fifth row is held
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelfill.operators.boosting import BoostModel, BoostParams, fit_boost
+from panelfill.operators.boosting import BoostModel, BoostParams, category_codes, fit_boost
 
-PARAMS = BoostParams(rounds=12, learning_rate=0.3, max_depth=4, min_rows_per_leaf=20, max_categories=7, max_bins=16)
+PARAMS = BoostParams(rounds=12, learning_rate=0.3, max_depth=4, min_rows_per_leaf=20, max_bins=16)
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +55,7 @@ def test_fit_predict_and_reload(spark, rows):
 def test_early_stopping_keeps_the_best_round(rows):
     fit_rows = rows.where(F.col("row_id") % 5 != 0)
     held = rows.where(F.col("row_id") % 5 == 0)
-    params = BoostParams(rounds=40, learning_rate=0.5, max_depth=3, min_rows_per_leaf=20, max_categories=7,
-                         max_bins=16, patience=3)
+    params = BoostParams(rounds=40, learning_rate=0.5, max_depth=3, min_rows_per_leaf=20, max_bins=16, patience=3)
     model, curve = fit_boost(fit_rows, "y", ["a", "b", "group"], ["group"], params, valid=held)
     best = min(curve, key=lambda c: (c[2], c[0]))[0]
     assert model.best_round == best
@@ -63,10 +63,43 @@ def test_early_stopping_keeps_the_best_round(rows):
 
 
 def test_long_models_score_in_cut_stages(spark, rows):
-    params = BoostParams(rounds=45, learning_rate=0.2, max_depth=2, min_rows_per_leaf=50, max_categories=7,
-                         max_bins=16, row_fraction=1.0, feature_fraction=1.0)
+    params = BoostParams(rounds=45, learning_rate=0.2, max_depth=2, min_rows_per_leaf=50, max_bins=16, row_fraction=1.0, feature_fraction=1.0)
     model, _ = fit_boost(rows, "y", ["a", "b"], [], params)
     scored = model.predict(rows, "p")
     assert scored.where(F.col("p").isNull()).count() == 0
     # The plan of the scored rows starts from a checkpoint, not from 45 stacked tree transforms.
     assert scored._jdf.queryExecution().analyzed().toString().count("UDF") < 45
+
+
+def test_every_category_level_counts(spark):
+    """400 levels, each with a target of its own and no other input: rare levels must not be pooled."""
+    levels = spark.range(8000).select(F.col("id").alias("row_id"), (F.col("id") % 400).alias("n")) \
+        .select("row_id", F.concat(F.lit("level"), "n").alias("group"), (F.col("n") + 100.0).alias("y"))
+    # A tree splits only where residuals differ in sign, so each round about doubles the groups told apart.
+    params = BoostParams(rounds=7, learning_rate=1.0, max_depth=8, min_rows_per_leaf=20, row_fraction=1.0, feature_fraction=1.0)
+    model, _ = fit_boost(levels, "y", ["group"], ["group"], params)
+    scored = model.predict(levels.drop("y").join(levels.select("row_id", "y"), "row_id"), "p")
+    assert _mape(scored) < 5
+    assert scored.select(F.round("p", 3)).distinct().count() > 40
+    unseen = model.predict(spark.createDataFrame([(1, "new"), (2, None)], "row_id long, group string"), "p")
+    assert unseen.where("p >= 1").count() == 2
+
+
+def test_codes_leave_out_the_rows_own_part(spark):
+    rows = spark.createDataFrame([(i, "a", float(i)) for i in range(40)], "row_id long, c string, y double")
+    found = {r.part: r.code for r in category_codes(rows, ["c"], "y", "row_id", 2.0).collect()}
+    part = {r.row_id: r.p for r in rows.select("row_id", F.pmod(F.xxhash64("row_id"), F.lit(5)).alias("p")).collect()}
+    for left_out in found:
+        logs = [math.log1p(i) for i in range(40) if part[i] != left_out]
+        assert found[left_out] == pytest.approx((40 * sum(logs) / len(logs) + 20) / 50)
+
+
+def test_a_full_tree_has_one_leaf_less(spark):
+    """Four steps whose shares of high targets are 100, 60, 40 and 0 percent fill a tree of depth two."""
+    share = F.element_at(F.array(*map(F.lit, (100, 60, 40, 0))), (F.col("id") % 4 + 1).cast("int"))
+    rows = spark.range(1600).select(F.col("id").alias("row_id"), (F.col("id") % 4).cast("double").alias("x"),
+                                    F.when(F.floor(F.col("id") / 4) % 100 < share, 11.0).otherwise(9.0).alias("y"))
+    params = BoostParams(rounds=1, max_depth=2, min_rows_per_leaf=20, row_fraction=1.0, feature_fraction=1.0)
+    model, _ = fit_boost(rows, "y", ["x"], [], params)
+    assert any(t.totalNumNodes == 7 for t in model.trees)
+    assert all(len(leaves) <= 3 for leaves in model.leaves)
