@@ -48,33 +48,24 @@ def series_bucket(spec: PanelSpec = DEFAULT, buckets: int = 64) -> F.Column:
     return F.pmod(F.xxhash64(F.col(spec.region), F.col(spec.service)), F.lit(buckets)).cast("int")
 
 
-def write_panel(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT, buckets: int = 64) -> None:
-    """Writes the panel partitioned by series bucket, each file sorted by series and month.
+def write_panel(panel: DataFrame, path: str, spec: PanelSpec = DEFAULT) -> None:
+    """Writes the panel in order of series and month, cut into ranges by size.
 
-    A per-series read filters on the bucket of its region and service and prunes every other
-    folder; the sort lets row-group statistics skip most of the rest. The panel keeps its
-    clustering by region, so there is no shuffle: every task sorts its rows by bucket and writes
-    one file per bucket it holds, one after another, and no bucket is funnelled into one task.
+    The files don't overlap in region and service beyond their borders, so the statistics in them let
+    a read of one series skip nearly all others. The number of files follows the size of the data,
+    and a series that holds many rows is spread over several ranges.
     """
-    (panel.withColumn(SERIES_BUCKET, series_bucket(spec, buckets))
-     .sortWithinPartitions(SERIES_BUCKET, *spec.series, spec.period, spec.key)
-     .write.mode("errorifexists").partitionBy(SERIES_BUCKET).parquet(path))
+    order = (*spec.series, spec.period, spec.key)
+    panel.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(SERIES_BUCKET)
-
-
-def read_series(spark: SparkSession, path: str, region: int, service: int,
-                spec: PanelSpec = DEFAULT, buckets: int = 64) -> DataFrame:
-    """The rows of one series from a panel written by ``write_panel``, reading one folder."""
-    df = spark.read.parquet(path)
-    # Evaluate the bucket of this one series so the filter is a literal the scan can prune on.
-    one = spark.range(1).select(F.lit(region).cast("bigint").alias(spec.region),
-                                F.lit(service).cast("int").alias(spec.service))
-    lit_bucket = one.select(series_bucket(spec, buckets)).first()[0]
-    return (df.where((F.col(SERIES_BUCKET) == lit_bucket) & (F.col(spec.region) == region)
-                     & (F.col(spec.service) == service)).drop(SERIES_BUCKET))
+    return spark.read.parquet(path)
+
+
+def read_series(spark: SparkSession, path: str, region: int, service: int, spec: PanelSpec = DEFAULT) -> DataFrame:
+    """The rows of one series from a panel written by ``write_panel``."""
+    return read_panel(spark, path).where((F.col(spec.region) == region) & (F.col(spec.service) == service))
 
 
 def write_submission(predictions: DataFrame, path: str, key: str = "row_id") -> None:

@@ -126,15 +126,24 @@ def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     return max(done) if done else None
 
 
-def _log_rows(spark: SparkSession, path: str, buckets: list[int] | None) -> DataFrame:
-    """Committed log entries newer than the newest snapshot, plus that snapshot at its batch id."""
+def _log_rows(spark: SparkSession, path: str, buckets: list[int] | None, schema: T.StructType | None = None) -> DataFrame:
+    """Committed log entries newer than the newest snapshot, plus that snapshot at its batch id.
+
+    ``schema`` is needed for a log partitioned by series bucket that may hold no rows yet: it has no
+    file that would tell the columns.
+    """
+    reader = spark.read
+    if schema is not None:
+        folders = [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType()),
+                   T.StructField(SERIES_BUCKET, T.IntegerType())]
+        reader = reader.schema(T.StructType([*schema.fields, *folders]))
     snap = _newest_snapshot(spark, path)
     attempts = committed_attempts(spark, path, after=snap[0] if snap else None)
     parts = []
     if snap is not None:
         parts.append(spark.read.parquet(f"{path}{SNAPSHOTS}/{snap[1]}").withColumn(BATCH, F.lit(snap[0]).cast("long")))
     if attempts or not parts:
-        log = spark.read.parquet(path).where(F.col(ATTEMPT).isin(attempts)).drop(ATTEMPT)
+        log = reader.parquet(path).where(F.col(ATTEMPT).isin(attempts)).drop(ATTEMPT)
         parts.append(log.withColumn(BATCH, F.col(BATCH).cast("long")))
     out = parts[0]
     for p in parts[1:]:
@@ -160,13 +169,15 @@ def compact_log(spark: SparkSession, path: str, keys: list[str], spec: PanelSpec
     return upto
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], buckets: list[int] | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list[str], buckets: list[int] | None = None,
+                schema: T.StructType | None = None) -> DataFrame:
     """The entry of the highest batch id per key of a batch-partitioned log.
 
     ``buckets`` restricts the read to those series-bucket folders of a bucketed log. Batches
-    older than the newest snapshot (see ``compact_log``) are not read.
+    older than the newest snapshot (see ``compact_log``) are not read. ``schema`` is for logs that
+    may hold no rows yet.
     """
-    log = _log_rows(spark, path, buckets)
+    log = _log_rows(spark, path, buckets, schema)
     rest = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in rest])

@@ -64,6 +64,12 @@ def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
 NEIGHBOUR_COLUMNS = ("cases_prev", "cases_prev_age", "cases_next", "cases_next_age")
 
 
+def _view_schema(spec: PanelSpec) -> T.StructType:
+    values = [T.StructField(c, T.IntegerType() if c.endswith("age") else T.DoubleType()) for c in NEIGHBOUR_COLUMNS]
+    return T.StructType([*[OBSERVED_SCHEMA[c] for c in (spec.key, *spec.series)], *values,
+                         T.StructField("deleted", T.BooleanType())])
+
+
 def neighbour_features(panel: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
     c = spec.measures[0]
     return panel.select(spec.key, spec.region, spec.service,
@@ -87,7 +93,7 @@ def neighbour_handler(spark: SparkSession, out_dir: str, missing: DataFrame, spe
         open_cells = missing.join(touched, series, "left_semi")
         fresh = neighbour_features(assemble_panel(_train_rows(cells, spec), open_cells, spec), spec)
         fresh = fresh.withColumn("deleted", F.lit(False))
-        before = read_latest(spark, log_path, [spec.key], buckets).join(touched, series, "left_semi")
+        before = read_latest(spark, log_path, [spec.key], buckets, _view_schema(spec)).join(touched, series, "left_semi")
         gone = before.where(~F.col("deleted")).join(fresh, spec.key, "left_anti").select(
             spec.key, *series, *[F.lit(None).cast("double" if "age" not in c else "int").alias(c)
                                  for c in NEIGHBOUR_COLUMNS], F.lit(True).alias("deleted"))
@@ -109,6 +115,6 @@ def initialise_neighbours(spark: SparkSession, out_dir: str, missing: DataFrame,
 
 
 def read_neighbours(spark: SparkSession, out_dir: str, spec: PanelSpec = DEFAULT) -> DataFrame:
-    latest = read_latest(spark, f"{out_dir}/{FEATURES_LOG}", [spec.key])
+    latest = read_latest(spark, f"{out_dir}/{FEATURES_LOG}", [spec.key], schema=_view_schema(spec))
     return latest.where(~F.col("deleted")).select(spec.key, *NEIGHBOUR_COLUMNS)
 

@@ -111,3 +111,14 @@ def test_replayed_batches_count_once(spark):
     assert len(committed_attempts(spark, log)) == 2
     got = {r["row_id"]: r["v"] for r in read_latest(spark, log, ["row_id"]).collect()}
     assert got == {1: 11.0, 2: 20.0}
+
+
+def test_neighbours_without_open_cells(spark, odd_dir):
+    """With no open cell, the first write of the neighbour log has no rows."""
+    out = tempfile.mkdtemp(prefix="panelfill-no-missing-")
+    none = read_missing(spark, odd_dir).limit(0)
+    initialise_neighbours(spark, out, none)
+    assert read_neighbours(spark, out).count() == 0
+    stream = delivery_stream(spark, odd_dir, "observed_months.parquet")
+    run_ingest(spark, stream, out, f"{out}/_checkpoint", handlers=[neighbour_handler(spark, out, none)]).awaitTermination()
+    assert read_neighbours(spark, out).count() == read_current_cells(spark, out).count() > 0
