@@ -5,13 +5,16 @@ that the trie holds. If it never followed that context, an escape is paid and th
 asked, in which the bytes already ruled out don't count (symbol exclusion). Every different byte seen in a
 context gives part of one count to the escape. After the empty context, all other byte values are alike.
 A shorter context counts in how many longer ones a byte was new (update exclusion), as only then is it asked.
+
+The trie holds every string of the training texts, so it grows with them and no task has it whole. All that
+longer contexts know about a byte lies with the last ``SHORT + 1`` bytes before it, so the trie is dealt out by
+these. Each distinct string is scored once, where its branch of the trie lies, and handed back to the texts.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,20 +23,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfill.llm.common import groups_for, shuffle_partitions, stored
+from panelfill.llm.common import groups_for, stored
 
-#: Longest context in bytes.
+#: Longest context in bytes; from 3 to 6.
 ORDER = 5
-#: The trie keeps longest strings that make up at least this share of all training bytes, so it never has
-#: more than the inverse of them, however large the corpus. A corpus below 8 MB keeps every string.
-LEAST_SHARE = 2.0**-23
+#: Contexts of up to this many bytes are known to every task: at most 2**24 strings, whatever the corpus.
+SHORT = 2
 #: The part of a count that each byte seen in a context gives up for its escape.
 DISCOUNT = 0.3
 CHUNK_BYTES = 4_000_000
-#: Distinct strings that a task holds before it hands on their counts.
-STRINGS_HELD = 3_000_000
-WORDS_PER_GROUP = 2_000_000
+#: Bytes of text for each part of the keys; a part gets at most one key for each of them.
+BYTES_PER_PART = 20_000_000
+STRINGS_AT_ONCE = 1_000_000
 END = b"\n"
+ONE, BYTE = np.uint64(1), np.uint64(8)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -41,23 +44,46 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
-def symbols(texts: list[list[bytes]], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Strings of ``order + 1`` bytes that end at each byte of the texts, and where each text's begin.
+def joined(texts: list[str | None]) -> bytes:
+    """The texts one after the other, each its words joined by one space and closed by a line feed."""
+    return b"".join(b" ".join(words_of(t)) + END for t in texts)
+
+
+def _mask(length: int) -> np.uint64:
+    return np.uint64((1 << (8 * length)) - 1)
+
 
-    A text is its words joined by one space and closed by a line feed; before it lie zero bytes. The
-    second array tells the bytes of texts from those in between.
+def byte_strings(data: bytes, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strings of ``order + 1`` bytes that end at each byte, and each text's number of them.
+
+    Before a text lie zero bytes.
     """
-    gap = bytes(order)
-    parts = [gap + b" ".join(words) + END for words in texts]
-    data = np.frombuffer(b"".join(parts), np.uint8)
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    starts = np.cumsum(sizes) - sizes
-    real = np.ones(len(data), bool)
-    real[(starts[:, None] + np.arange(order)).ravel()] = False
-    strings = data.astype(np.uint64)
+    codes = np.frombuffer(data, np.uint8)
+    ends = np.flatnonzero(codes == END[0]) + 1
+    sizes = np.diff(ends, prepend=0)
+    single = codes.astype(np.uint64)
+    strings = single.copy()
     for back in range(1, order + 1):
-        strings[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
-    return strings, real, starts
+        strings[back:] |= single[:-back] << np.uint64(8 * back)
+    for place in range(order):
+        at = ends - sizes + place
+        strings[at[at < len(strings)]] &= _mask(place + 1)
+    return strings, sizes
+
+
+class _Hashes(dict):
+    """63-bit hashes by word, computed once each."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = xxhash.xxh64_intdigest(word) >> 1
+        return self[word]
+
+
+def word_keys(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each token, and each text's number of tokens: its words and an end."""
+    texts = [[*text.split(), END] for text in data.split(END)[:-1]]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    return np.fromiter(map(_Hashes().__getitem__, itertools.chain.from_iterable(texts)), np.uint64, int(sizes.sum())), sizes
 
 
 def _bounded(texts, size: int = CHUNK_BYTES) -> Iterator[list]:
@@ -112,12 +138,16 @@ class HashTable:
 class ContextTrie:
     """Counts of byte strings by length, and the escape weights of each context."""
 
-    def __init__(self, strings: np.ndarray, counts: np.ndarray, order: int):
-        """``strings`` of ``order + 1`` bytes in ascending order, and how often they occur."""
-        self.given, self.order = (strings, counts, order), order
+    def __init__(self, strings: np.ndarray, counts: np.ndarray, order: int, short: tuple[np.ndarray, np.ndarray] | None = None):
+        """``strings`` of ``order + 1`` bytes in ascending order, and how often they occur.
+
+        If they are a branch only, ``short`` holds the strings of ``SHORT + 1`` bytes of all branches.
+        """
+        self.order = order
         levels = [(strings, counts)]
         for length in range(order, 0, -1):
-            levels.insert(0, np.unique(levels[0][0] & self._mask(length), return_counts=True))
+            given = short is not None and length == SHORT + 1
+            levels.insert(0, short if given else np.unique(levels[0][0] & _mask(length), return_counts=True))
         self.edges = [HashTable(k, c.astype(np.float32)) for k, c in levels[:-1]]
         self.contexts = []  # of each length: sorted contexts, their totals, and both after exclusion one level down
         for k, (strings, seen) in enumerate(levels):
@@ -126,9 +156,9 @@ class ContextTrie:
             table = np.column_stack([total, kinds, np.zeros((len(contexts), 2))]).astype(np.float64)
             if k and len(contexts):
                 # What the next shorter context has besides the bytes that this one has.
-                below, shorter = self.contexts[-1], contexts & self._mask(k - 1)
+                below, shorter = self.contexts[-1], contexts & _mask(k - 1)
                 parent = below[1][np.searchsorted(below[0], shorter)]
-                known, _ = self.edges[k - 1].find(strings & self._mask(k))
+                known, _ = self.edges[k - 1].find(strings & _mask(k))
                 table[:, 2] = parent[:, 0] - np.add.reduceat(known, first)
                 table[:, 3] = parent[:, 1] - kinds
             self.contexts.append((contexts, table))
@@ -137,13 +167,6 @@ class ContextTrie:
         sums = table[np.searchsorted(contexts, strings >> np.uint64(8))]
         self.direct = HashTable(strings, np.log10((seen - DISCOUNT) / sums[:, 0]) if len(strings) else seen.astype(np.float64))
 
-    def __reduce__(self):
-        return ContextTrie, self.given  # the tables are built again where it is read
-
-    @staticmethod
-    def _mask(length: int) -> np.uint64:
-        return np.uint64((1 << (8 * length)) - 1)
-
     def log10(self, strings: np.ndarray) -> np.ndarray:
         """Log-probability of each string's last byte after the bytes before it."""
         result, there = self.direct.find(strings)
@@ -158,7 +181,7 @@ class ContextTrie:
             contexts, table = self.contexts[k]
             if not len(contexts):
                 continue
-            now = strings[left] & self._mask(k + 1)
+            now = strings[left] & _mask(k + 1)
             at = np.minimum(np.searchsorted(contexts, now >> np.uint64(8)), len(contexts) - 1)
             known = contexts[at] == now >> np.uint64(8)
             own = np.where(np.isnan(excluded[left]), table[at, :2], excluded[left])
@@ -175,124 +198,147 @@ class ContextTrie:
         return result
 
 
-def _split(chunk: int, parts: int, keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    """Counts by 64-bit key, cut into one row for each part of the keys that has any."""
-    part = (keys % np.uint64(parts)).astype(np.int64)
-    order, ends = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))
-    return pd.DataFrame([(chunk, p, keys[order[a:b]].tobytes(), counts[order[a:b]].astype(np.int64).tobytes())
-                         for p, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends)) if a < b],
-                        columns=["chunk", "part", "words", "counts"])
+def tally(keys: np.ndarray, trained: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys (below 2**63) in ascending order, and how often each occurs where ``trained`` holds."""
+    marked, counts = np.unique((keys << ONE) | trained.astype(np.uint64), return_counts=True)
+    keys = marked >> ONE
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[heads], np.add.reduceat(np.where(marked & ONE, counts, 0), heads)
 
 
-def _add(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, their summed counts, and where each given key is among them."""
     distinct, at = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(at, counts, minlength=len(distinct)).astype(np.int64)
+    total = np.zeros(len(distinct), np.int64)
+    np.add.at(total, at, counts)
+    return distinct, total, at
 
 
-def _string_totals(shares: pd.DataFrame) -> pd.DataFrame:
-    strings, counts = _add(np.frombuffer(b"".join(shares["words"]), np.uint64), np.frombuffer(b"".join(shares["counts"]), np.int64))
-    return pd.DataFrame([{"strings": strings.tobytes(), "counts": counts.tobytes(), "total": int(counts.sum())}])
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as their lowest bytes, then the next ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def train(texts: DataFrame, text: str, order: int = ORDER, least_share: float = LEAST_SHARE) -> ContextTrie:
-    """Counts the trie over all rows of ``texts``."""
-    parts = shuffle_partitions(texts.sparkSession)
+def _numbers(planes, kind: type = np.uint64) -> np.ndarray:
+    """The numbers of several ``_planes``, one after the other."""
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for p in planes])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for part in _bounded((t,) for batch in batches for t in batch[text]):
-            strings, real, _ = symbols([words_of(t) for t, in part], order)
-            found = np.unique(strings[real], return_counts=True)
-            held = _add(*map(np.concatenate, zip(held, found)))
-            if len(held[0]) >= STRINGS_HELD:
-                yield _split(0, parts, *held)
-                held = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        yield _split(0, parts, *held)
 
-    totals = stored(texts.select(text).mapInPandas(count, SHARE_SCHEMA).groupBy("part")
-                    .applyInPandas(_string_totals, "strings binary, counts binary, total long"), "byte-strings")
-    least = (totals.agg(F.sum("total")).first()[0] or 0) * least_share
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    return (((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for strings, counts in zip(batch["strings"], batch["counts"]):
-                counts = np.frombuffer(counts, np.int64)
-                often = counts >= least
-                yield pd.DataFrame([{"strings": np.frombuffer(strings, np.uint64)[often].tobytes(), "counts": counts[often].tobytes()}])
 
-    kept = totals.select("strings", "counts").mapInPandas(keep, "strings binary, counts binary").toPandas()
-    strings, counts = (np.frombuffer(b"".join(kept[c]), kind) for c, kind in (("strings", np.uint64), ("counts", np.int64)))
-    ascending = np.argsort(strings)
-    return ContextTrie(strings[ascending], counts[ascending], order)
+def _split(chunk: int, part: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
+    """Keys and values as one row for each part that has any."""
+    order, ends = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part))
+    return pd.DataFrame([(chunk, p, _planes(keys[order[a:b]]), _planes(values[order[a:b]]))
+                         for p, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends)) if a < b],
+                        columns=["chunk", "part", "keys", "counts"])
 
 
-CHUNK_SCHEMA = ("chunk long, ids array<long>, trained array<boolean>, scores array<double>, sizes array<long>, "
-                "places binary, words binary, counts binary")
-SHARE_SCHEMA = "chunk long, part int, words binary, counts binary"
+CHUNK_SCHEMA = "chunk long, ids array<long>, trained array<boolean>, data binary"
+SHARE_SCHEMA = "chunk long, part long, keys binary, counts binary"
+ANSWER_SCHEMA = "chunk long, part long, answers binary"
 ROW_SCHEMA = "doc_id long, trained boolean, n_tokens long, n_known long, known_log double, score double"
 
 
-def _chunks(trie, order: int):
-    """Scores texts and lists each chunk's distinct words, to which its texts' words then refer."""
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Gathers rows of ``text, id, trained`` into chunks."""
+    number = TaskContext.get().partitionId() << 36
+    for part in _bounded(r for b in batches for r in zip(b["text"], b["id"].astype(object), b["trained"])):
+        yield pd.DataFrame([{"chunk": number, "ids": [None if pd.isna(i) else int(i) for _, i, _ in part],
+                             "trained": [bool(x) for _, _, x in part], "data": joined([t for t, _, _ in part])}])
+        number += 1
+
+
+def _shares(chunks: DataFrame, keys_of: Callable, parts: int) -> DataFrame:
+    """Each chunk's distinct keys and their counts in training texts, cut into parts of the keys."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = TaskContext.get().partitionId() << 36
-        rows = (r for b in batches for r in zip(b["text"], b["id"].astype(object), b["trained"]))
-        for part in _bounded(rows):
-            texts = [words_of(t) for t, _, _ in part]
-            strings, real, starts = symbols(texts, order)
-            scores = np.add.reduceat(np.where(real, trie.value.log10(strings), 0.0), starts)
-            places = defaultdict(itertools.count().__next__)
-            for words in texts:
-                words.append(b"")  # the end of a text is a token; no word is empty
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            at = np.fromiter(map(places.__getitem__, itertools.chain.from_iterable(texts)), np.int32, int(sizes.sum()))
-            trained = np.array([bool(x) for _, _, x in part])
-            counts = np.bincount(at[np.repeat(trained, sizes)], minlength=len(places))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
-            yield pd.DataFrame([{"chunk": number, "ids": [None if pd.isna(i) else int(i) for _, i, _ in part],
-                                 "trained": trained, "scores": scores, "sizes": sizes, "places": at.tobytes(),
-                                 "words": hashes.tobytes(), "counts": counts.astype(np.int64).tobytes()}])
-            number += 1
+        for batch in batches:
+            for chunk, trained, data in zip(batch["chunk"], batch["trained"], batch["data"]):
+                keys, sizes = keys_of(data)
+                keys, counts = tally(keys, np.repeat(np.asarray(trained, bool), sizes))
+                yield _split(chunk, _part(keys, parts), keys, counts)
 
-    return run
+    return chunks.select("chunk", "trained", "data").mapInPandas(run, SHARE_SCHEMA)
 
 
-def _shares_of(parts: int):
-    """Cuts each chunk's word counts into one share for each part of the hash range."""
+def _handed_back(shares: pd.DataFrame, answers: np.ndarray) -> pd.DataFrame:
+    """Answers to the keys of all shares as one row for each share."""
+    ends = np.cumsum([len(k) // 8 for k in shares["keys"]])
+    return pd.DataFrame({"chunk": shares["chunk"], "part": shares["part"],
+                         "answers": [answers[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for chunk, words, counts in zip(batch["chunk"], batch["words"], batch["counts"]):
-                yield _split(chunk, parts, np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int64))
 
-    return run
+def _word_totals(shares: pd.DataFrame) -> pd.DataFrame:
+    """Every word's count in all training texts, and once how many distinct words and tokens that is."""
+    _, total, at = _merged(_numbers(shares["keys"]), _numbers(shares["counts"], np.int64))
+    rest = [0] * (len(shares) - 1)
+    return _handed_back(shares, total[at]).assign(distinct=[int((total > 0).sum()), *rest], tokens=[int(total.sum()), *rest])
 
 
-def _add_up(shares: pd.DataFrame) -> pd.DataFrame:
-    """The whole table's count of every word, handed back to each chunk in its own order."""
-    words = np.frombuffer(b"".join(shares["words"]), np.uint64)
-    distinct, at = np.unique(words, return_inverse=True)
-    total = np.zeros(len(distinct), np.int64)
-    np.add.at(total, at, np.frombuffer(b"".join(shares["counts"]), np.int64))
-    ends = np.cumsum([len(w) // 8 for w in shares["words"]])
-    back = [total[at[a:b]].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]
-    known = [int((total > 0).sum())] + [0] * (len(shares) - 1)
-    return pd.DataFrame({"chunk": shares["chunk"], "part": shares["part"], "counts": back, "distinct": known})
-
-
-def _word_scores(parts: int):
-    def run(chunks: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
-        row, shares = chunks.iloc[0], shares.sort_values("part")
-        part = (np.frombuffer(row["words"], np.uint64) % np.uint64(parts)).astype(np.int64)
-        counts = np.empty(len(part), np.int64)
-        counts[np.argsort(part, kind="stable")] = np.frombuffer(b"".join(shares["counts"]), np.int64)
-        places, sizes = np.frombuffer(row["places"], np.int32), np.asarray(row["sizes"])
-        starts = np.cumsum(sizes) - sizes
+def _string_logs(shares: DataFrame, order: int, parts: int) -> DataFrame:
+    """Answers every share of strings with the log10 probability of each string's last byte."""
+    spark = shares.sparkSession
+
+    def by_context(shares: pd.DataFrame) -> pd.DataFrame:
+        strings, total, _ = _merged(_numbers(shares["keys"]), _numbers(shares["counts"], np.int64))
+        return _split(0, _part((strings >> BYTE) & _mask(SHORT + 1), parts), strings, total)
+
+    def branch(shares: pd.DataFrame) -> pd.DataFrame:
+        strings, total, _ = _merged(_numbers(shares["keys"]), _numbers(shares["counts"], np.int64))
+        return pd.DataFrame([{"keys": _planes(strings), "counts": _planes(total)}])
+
+    def short_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for keys, counts in zip(batch["keys"], batch["counts"]):
+                longer = np.unique(_numbers([keys])[_numbers([counts], np.int64) > 0] & _mask(SHORT + 2))
+                found, n = np.unique(longer & _mask(SHORT + 1), return_counts=True)
+                yield pd.DataFrame({"string": found.astype(np.int64), "n": n})
+
+    branches = stored(shares.groupBy("part").applyInPandas(by_context, SHARE_SCHEMA)
+                      .groupBy("part").applyInPandas(branch, "keys binary, counts binary"), "trie-branches")
+    found = (branches.mapInPandas(short_strings, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+             .toPandas().sort_values("string"))
+    short = spark.sparkContext.broadcast((found["string"].to_numpy(np.uint64), found["n"].to_numpy(np.int64)))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for keys, counts in zip(batch["keys"], batch["counts"]):
+                strings, counts = _numbers([keys]), _numbers([counts], np.int64)
+                trie = ContextTrie(strings[counts > 0], counts[counts > 0], order, short.value)
+                logs = np.concatenate([trie.log10(strings[i:i + STRINGS_AT_ONCE]) for i in range(0, len(strings), STRINGS_AT_ONCE)])
+                yield _split(0, _part(strings, parts), strings, logs)
+
+    def hand_back(shares: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
+        strings, logs = _numbers(scored["keys"]), _numbers(scored["counts"], np.float64)
+        ascending = np.argsort(strings)
+        at = np.searchsorted(strings[ascending], _numbers(shares["keys"]))
+        return _handed_back(shares, logs[ascending][at].astype(np.float32))
+
+    return (shares.groupBy("part").cogroup(branches.mapInPandas(score, SHARE_SCHEMA).groupBy("part"))
+            .applyInPandas(hand_back, ANSWER_SCHEMA))
+
+
+def _text_scores(order: int, parts: int) -> Callable:
+    def answered(keys: np.ndarray, answers: pd.DataFrame, kind: type) -> np.ndarray:
+        distinct, at = np.unique(keys, return_inverse=True)
+        values = np.empty(len(distinct), kind)
+        values[np.argsort(_part(distinct, parts), kind="stable")] = np.frombuffer(b"".join(answers["answers"]), kind)
+        return values[at]
+
+    def run(chunks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        row, answers = chunks.iloc[0], answers.sort_values("part")
+        words, tokens = word_keys(row["data"])
+        counts, first = answered(words, answers[answers["of_words"]], np.int64), np.cumsum(tokens) - tokens
+        strings, sizes = byte_strings(row["data"], order)
+        logs = answered(strings, answers[~answers["of_words"]], np.float32).astype(np.float64)
         return pd.DataFrame({"doc_id": pd.array([None if pd.isna(i) else int(i) for i in row["ids"]], "Int64"),
-                             "trained": row["trained"], "n_tokens": sizes,
-                             "n_known": np.add.reduceat((counts > 0)[places].astype(np.int64), starts),
-                             "known_log": np.add.reduceat(np.log10(counts + 0.1)[places], starts), "score": row["scores"]})
+                             "trained": row["trained"], "n_tokens": tokens,
+                             "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
+                             "known_log": np.add.reduceat(np.log10(counts + 0.1), first),
+                             "score": np.add.reduceat(logs, np.cumsum(sizes) - sizes)})
 
     return run
 
@@ -310,16 +356,16 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"),
                        F.coalesce(is_training, F.lit(False)).alias("trained"))
-    trie = spark.sparkContext.broadcast(train(rows.where("trained"), "text", order))
-    chunks = stored(rows.mapInPandas(_chunks(trie, order), CHUNK_SCHEMA), "scored-chunks")
-    words = chunks.agg(F.sum(F.length("words") / 8)).first()[0] or 0
-    parts = groups_for(spark, int(words), WORDS_PER_GROUP) // 4
-    totals = stored(chunks.select("chunk", "words", "counts").mapInPandas(_shares_of(parts), SHARE_SCHEMA)
-                    .groupBy("part").applyInPandas(_add_up, "chunk long, part int, counts binary, distinct long"), "word-counts")
-    distinct = totals.agg(F.sum("distinct")).first()[0] or 0
-    tokens = chunks.select(F.explode(F.arrays_zip("trained", "sizes")).alias("d")).where("d.trained").agg(F.sum("d.sizes")).first()[0] or 0
-    scored = (chunks.drop("counts").groupBy("chunk").cogroup(totals.groupBy("chunk"))
-              .applyInPandas(_word_scores(parts), ROW_SCHEMA))
+    chunks = stored(rows.mapInPandas(_chunks, CHUNK_SCHEMA), "text-chunks")
+    size = chunks.agg(F.sum(F.length("data").cast("long"))).first()[0] or 0
+    parts = groups_for(spark, size, BYTES_PER_PART // 4) // 4
+    words = stored(_shares(chunks, word_keys, parts).groupBy("part")
+                   .applyInPandas(_word_totals, f"{ANSWER_SCHEMA}, distinct long, tokens long"), "word-counts")
+    distinct, tokens = (n or 0 for n in words.agg(F.sum("distinct"), F.sum("tokens")).first())
+    strings = _string_logs(stored(_shares(chunks, lambda data: byte_strings(data, order), parts), "byte-strings"), order, parts)
+    answers = (words.select("chunk", "part", "answers", F.lit(True).alias("of_words"))
+               .unionByName(strings.withColumn("of_words", F.lit(False))))
+    scored = (chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_text_scores(order, parts), ROW_SCHEMA))
     weight = F.log10(F.lit(tokens + 0.1 * (distinct + 1)))
     return scored.select("doc_id", "trained", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          (F.col("known_log") - F.col("n_tokens") * weight).alias("base_score"), "score")

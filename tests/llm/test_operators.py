@@ -226,9 +226,18 @@ def test_scores_against_word_counts(docs, none):
     assert scoring.score_texts(none, is_training).count() == 0
 
 
+def test_scores_equal_those_of_an_undivided_trie(docs):
+    learned = [t for i, t in TEXTS if i is not None and i % 3]
+    trie = scoring.ContextTrie(*np.unique(scoring.byte_strings(scoring.joined(learned), 5)[0], return_counts=True), 5)
+    expected = sorted((sort_id(i), trie.log10(scoring.byte_strings(scoring.joined([t]), 5)[0]).sum()) for i, t in TEXTS)
+    found = sorted((sort_id(r.doc_id), r.score) for r in scoring.score_texts(docs, F.col("doc_id") % 3 != 0).collect())
+    assert [i for i, _ in found] == [i for i, _ in expected]
+    assert np.allclose([s for _, s in found], [s for _, s in expected], rtol=1e-5)
+
+
 def test_byte_probabilities_add_up_to_one():
-    strings, real, _ = scoring.symbols([scoring.words_of(t) for _, t in TEXTS[:40]], 3)
-    trie = scoring.ContextTrie(*np.unique(strings[real], return_counts=True), 3)
+    strings, _ = scoring.byte_strings(scoring.joined([t for _, t in TEXTS[:40]]), 3)
+    trie = scoring.ContextTrie(*np.unique(strings, return_counts=True), 3)
     for context in (b"the", b"\x00\x00\x00", b"qqq", b"ing", b"zth"):
         start = np.uint64(int.from_bytes(context, "big") << 8)
         assert math.isclose((10 ** trie.log10(start + np.arange(256, dtype=np.uint64))).sum(), 1, rel_tol=1e-6)
