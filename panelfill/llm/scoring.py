@@ -14,7 +14,8 @@ these. Each distinct string is scored once, where its branch of the trie lies, a
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -214,14 +215,15 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, total, at
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as their lowest bytes, then the next ones and so on, which compresses well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers: first the lowest byte of each, then the next ones, as these are alike."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def _numbers(planes, kind: type = np.uint64) -> np.ndarray:
-    """The numbers of several ``_planes``, one after the other."""
-    return np.concatenate([np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for p in planes])
+def _unpacked(column: Iterable[bytes], kind: type = np.uint64) -> list[np.ndarray]:
+    """The numbers in each of several ``_packed`` ones."""
+    width = np.dtype(kind).itemsize
+    return [np.frombuffer(zlib.decompress(p), np.uint8).reshape(width, -1).T.copy().view(kind).ravel() for p in column]
 
 
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -231,23 +233,24 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
 def _split(chunk: int, part: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pd.DataFrame:
     """Keys and values as one row for each part that has any."""
     order, ends = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part))
-    return pd.DataFrame([(chunk, p, _planes(keys[order[a:b]]), _planes(values[order[a:b]]))
+    return pd.DataFrame([(chunk, p, _packed(keys[order[a:b]]), _packed(values[order[a:b]]))
                          for p, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends)) if a < b],
                         columns=["chunk", "part", "keys", "counts"])
 
 
-CHUNK_SCHEMA = "chunk long, ids array<long>, trained array<boolean>, data binary"
+CHUNK_SCHEMA = "chunk long, ids array<long>, trained array<boolean>, size long, data binary"
 SHARE_SCHEMA = "chunk long, part long, keys binary, counts binary"
 ANSWER_SCHEMA = "chunk long, part long, answers binary"
 ROW_SCHEMA = "doc_id long, trained boolean, n_tokens long, n_known long, known_log double, score double"
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Gathers rows of ``text, id, trained`` into chunks."""
+    """Gathers rows of ``text, id, trained`` into chunks with compressed texts."""
     number = TaskContext.get().partitionId() << 36
     for part in _bounded(r for b in batches for r in zip(b["text"], b["id"].astype(object), b["trained"])):
+        data = joined([t for t, _, _ in part])
         yield pd.DataFrame([{"chunk": number, "ids": [None if pd.isna(i) else int(i) for _, i, _ in part],
-                             "trained": [bool(x) for _, _, x in part], "data": joined([t for t, _, _ in part])}])
+                             "trained": [bool(x) for _, _, x in part], "size": len(data), "data": zlib.compress(data, 1)}])
         number += 1
 
 
@@ -257,25 +260,31 @@ def _shares(chunks: DataFrame, keys_of: Callable, parts: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for chunk, trained, data in zip(batch["chunk"], batch["trained"], batch["data"]):
-                keys, sizes = keys_of(data)
+                keys, sizes = keys_of(zlib.decompress(data))
                 keys, counts = tally(keys, np.repeat(np.asarray(trained, bool), sizes))
                 yield _split(chunk, _part(keys, parts), keys, counts)
 
     return chunks.select("chunk", "trained", "data").mapInPandas(run, SHARE_SCHEMA)
 
 
-def _handed_back(shares: pd.DataFrame, answers: np.ndarray) -> pd.DataFrame:
+def _handed_back(shares: pd.DataFrame, keys: list[np.ndarray], answers: np.ndarray) -> pd.DataFrame:
     """Answers to the keys of all shares as one row for each share."""
-    ends = np.cumsum([len(k) // 8 for k in shares["keys"]])
+    ends = np.cumsum([len(k) for k in keys])
     return pd.DataFrame({"chunk": shares["chunk"], "part": shares["part"],
-                         "answers": [answers[a:b].tobytes() for a, b in zip(np.append(0, ends[:-1]), ends)]})
+                         "answers": [_packed(answers[a:b]) for a, b in zip(np.append(0, ends[:-1]), ends)]})
+
+
+def _totals(shares: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all shares in ascending order, and their counts."""
+    return _merged(np.concatenate(_unpacked(shares["keys"])), np.concatenate(_unpacked(shares["counts"], np.int64)))[:2]
 
 
 def _word_totals(shares: pd.DataFrame) -> pd.DataFrame:
     """Every word's count in all training texts, and once how many distinct words and tokens that is."""
-    _, total, at = _merged(_numbers(shares["keys"]), _numbers(shares["counts"], np.int64))
+    keys = _unpacked(shares["keys"])
+    _, total, at = _merged(np.concatenate(keys), np.concatenate(_unpacked(shares["counts"], np.int64)))
     rest = [0] * (len(shares) - 1)
-    return _handed_back(shares, total[at]).assign(distinct=[int((total > 0).sum()), *rest], tokens=[int(total.sum()), *rest])
+    return _handed_back(shares, keys, total[at]).assign(distinct=[int((total > 0).sum()), *rest], tokens=[int(total.sum()), *rest])
 
 
 def _string_logs(shares: DataFrame, order: int, parts: int) -> DataFrame:
@@ -283,17 +292,17 @@ def _string_logs(shares: DataFrame, order: int, parts: int) -> DataFrame:
     spark = shares.sparkSession
 
     def by_context(shares: pd.DataFrame) -> pd.DataFrame:
-        strings, total, _ = _merged(_numbers(shares["keys"]), _numbers(shares["counts"], np.int64))
+        strings, total = _totals(shares)
         return _split(0, _part((strings >> BYTE) & _mask(SHORT + 1), parts), strings, total)
 
     def branch(shares: pd.DataFrame) -> pd.DataFrame:
-        strings, total, _ = _merged(_numbers(shares["keys"]), _numbers(shares["counts"], np.int64))
-        return pd.DataFrame([{"keys": _planes(strings), "counts": _planes(total)}])
+        strings, total = _totals(shares)
+        return pd.DataFrame([{"keys": _packed(strings), "counts": _packed(total)}])
 
     def short_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for keys, counts in zip(batch["keys"], batch["counts"]):
-                longer = np.unique(_numbers([keys])[_numbers([counts], np.int64) > 0] & _mask(SHORT + 2))
+            for strings, counts in zip(_unpacked(batch["keys"]), _unpacked(batch["counts"], np.int64)):
+                longer = np.unique(strings[counts > 0] & _mask(SHORT + 2))
                 found, n = np.unique(longer & _mask(SHORT + 1), return_counts=True)
                 yield pd.DataFrame({"string": found.astype(np.int64), "n": n})
 
@@ -305,19 +314,17 @@ def _string_logs(shares: DataFrame, order: int, parts: int) -> DataFrame:
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for keys, counts in zip(batch["keys"], batch["counts"]):
-                strings, counts = _numbers([keys]), _numbers([counts], np.int64)
+            for strings, counts in zip(_unpacked(batch["keys"]), _unpacked(batch["counts"], np.int64)):
                 trie = ContextTrie(strings[counts > 0], counts[counts > 0], order, short.value)
                 logs = np.concatenate([trie.log10(strings[i:i + STRINGS_AT_ONCE]) for i in range(0, len(strings), STRINGS_AT_ONCE)])
-                yield _split(0, _part(strings, parts), strings, logs)
+                yield _split(0, _part(strings, parts), strings, logs.astype(np.float32))
 
     def hand_back(shares: pd.DataFrame, scored: pd.DataFrame) -> pd.DataFrame:
-        strings, logs = _numbers(scored["keys"]), _numbers(scored["counts"], np.float64)
-        ascending = np.argsort(strings)
-        at = np.searchsorted(strings[ascending], _numbers(shares["keys"]))
-        return _handed_back(shares, logs[ascending][at].astype(np.float32))
+        strings, logs = np.concatenate(_unpacked(scored["keys"])), np.concatenate(_unpacked(scored["counts"], np.float32))
+        ascending, keys = np.argsort(strings), _unpacked(shares["keys"])
+        return _handed_back(shares, keys, logs[ascending][np.searchsorted(strings[ascending], np.concatenate(keys))])
 
-    return (shares.groupBy("part").cogroup(branches.mapInPandas(score, SHARE_SCHEMA).groupBy("part"))
+    return (shares.drop("counts").groupBy("part").cogroup(branches.mapInPandas(score, SHARE_SCHEMA).groupBy("part"))
             .applyInPandas(hand_back, ANSWER_SCHEMA))
 
 
@@ -325,14 +332,15 @@ def _text_scores(order: int, parts: int) -> Callable:
     def answered(keys: np.ndarray, answers: pd.DataFrame, kind: type) -> np.ndarray:
         distinct, at = np.unique(keys, return_inverse=True)
         values = np.empty(len(distinct), kind)
-        values[np.argsort(_part(distinct, parts), kind="stable")] = np.frombuffer(b"".join(answers["answers"]), kind)
+        values[np.argsort(_part(distinct, parts), kind="stable")] = np.concatenate(_unpacked(answers["answers"], kind))
         return values[at]
 
     def run(chunks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row, answers = chunks.iloc[0], answers.sort_values("part")
-        words, tokens = word_keys(row["data"])
+        data = zlib.decompress(row["data"])
+        words, tokens = word_keys(data)
         counts, first = answered(words, answers[answers["of_words"]], np.int64), np.cumsum(tokens) - tokens
-        strings, sizes = byte_strings(row["data"], order)
+        strings, sizes = byte_strings(data, order)
         logs = answered(strings, answers[~answers["of_words"]], np.float32).astype(np.float64)
         return pd.DataFrame({"doc_id": pd.array([None if pd.isna(i) else int(i) for i in row["ids"]], "Int64"),
                              "trained": row["trained"], "n_tokens": tokens,
@@ -357,15 +365,16 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"),
                        F.coalesce(is_training, F.lit(False)).alias("trained"))
     chunks = stored(rows.mapInPandas(_chunks, CHUNK_SCHEMA), "text-chunks")
-    size = chunks.agg(F.sum(F.length("data").cast("long"))).first()[0] or 0
+    size = chunks.agg(F.sum("size")).first()[0] or 0
     parts = groups_for(spark, size, BYTES_PER_PART // 4) // 4
     words = stored(_shares(chunks, word_keys, parts).groupBy("part")
                    .applyInPandas(_word_totals, f"{ANSWER_SCHEMA}, distinct long, tokens long"), "word-counts")
     distinct, tokens = (n or 0 for n in words.agg(F.sum("distinct"), F.sum("tokens")).first())
-    strings = _string_logs(stored(_shares(chunks, lambda data: byte_strings(data, order), parts), "byte-strings"), order, parts)
+    # Counted again where they are needed twice, which costs less than keeping them.
+    strings = _string_logs(_shares(chunks, lambda data: byte_strings(data, order), parts), order, parts)
     answers = (words.select("chunk", "part", "answers", F.lit(True).alias("of_words"))
                .unionByName(strings.withColumn("of_words", F.lit(False))))
-    scored = (chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_text_scores(order, parts), ROW_SCHEMA))
+    scored = (chunks.drop("size").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_text_scores(order, parts), ROW_SCHEMA))
     weight = F.log10(F.lit(tokens + 0.1 * (distinct + 1)))
     return scored.select("doc_id", "trained", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          (F.col("known_log") - F.col("n_tokens") * weight).alias("base_score"), "score")
