@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -63,10 +63,11 @@ def focus_correlations(df: DataFrame, terms: Sequence[str], targets: Sequence[st
     return stacked.groupBy("term").agg(*aggs)
 
 
-def rank_correlations(pairs: DataFrame, by_absolute: bool = True, column: str = "r") -> DataFrame:
-    """Pairs ordered from the strongest correlation down (by ``|r|`` or signed), NULL last.
+def rank_correlations(found: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """``target, term, rank, r`` from one row per term with ``r_<target>``: strongest first, NULL last.
 
-    A range-partitioned sort: every task orders its share, so no task holds all pairs.
+    The sign doesn't count; ties go by term. There are as many rows as terms and targets.
     """
-    key = F.abs(F.col(column)) if by_absolute else F.col(column)
-    return pairs.orderBy(key.desc_nulls_last(), *[F.col(c) for c in pairs.columns if c != column])
+    long = found.select("term", F.inline(F.array(*[F.struct(F.lit(t).alias("target"), F.col(f"r_{t}").alias("r")) for t in targets])))
+    strongest = Window.partitionBy("target").orderBy(F.abs("r").desc_nulls_last(), "term")
+    return long.select("target", "term", F.row_number().over(strongest).cast("int").alias("rank"), "r")

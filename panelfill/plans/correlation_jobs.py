@@ -10,6 +10,7 @@ from panelfill.operators.correlation import (
     focus_correlations,
     ordered_pairs,
     pair_correlations,
+    rank_correlations,
     touching,
     unordered_pairs,
 )
@@ -76,3 +77,8 @@ def corr_focus(spark: SparkSession, base_dir: str) -> DataFrame:
     terms = ["row_id", "region", "service", "members", *[c for c in COUNT_COLUMNS if c != "ds"], "total",
              *[f"{c}_lag" for c in shifted], *[f"{c}_lead" for c in shifted]]
     return focus_correlations(only_train(p), terms, ["cases", "unit_cost"]).select("term", "r_cases", "r_unit_cost")
+
+
+def ranked_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The terms of ``corr_focus`` ranked by how strongly they go with cases and with unit cost."""
+    return rank_correlations(corr_focus(spark, base_dir), ["cases", "unit_cost"])

@@ -25,8 +25,10 @@ from panelfill.operators.windows import (
     with_offsets,
 )
 from panelfill.plans.common import only_test, panel
+from panelfill.sources.cells import build_panel
 from panelfill.sources.sinks import read_panel, scratch_path, write_panel
-from panelfill.spec import DEFAULT
+from panelfill.sources.tables import OBSERVED_SCHEMA, read_csv, read_missing, read_observed
+from panelfill.spec import DEFAULT, TEST, TRAIN
 
 PANEL_COLUMNS = (DEFAULT.key, *DEFAULT.attributes, DEFAULT.split)
 
@@ -128,3 +130,29 @@ def stratified_folds(spark: SparkSession, base_dir: str, k: int = 5, seed: int =
     """Fold 0 to k-1 of every panel row, balanced within each series and overall."""
     p = panel(spark, base_dir).select("row_id", "region", "service", "period")
     return assign_folds(p, k=k, seed=seed).select("row_id", "fold")
+
+
+def revised_imputations(spark: SparkSession, base_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Open cells whose predicted unit cost differs since deliveries from ``cutoff`` on, or that opened or closed."""
+    observed, missing = read_observed(spark, base_dir), read_missing(spark, base_dir)
+    until = F.lit(cutoff).cast(observed.schema["loaded_at"].dataType)
+
+    def imputed(deliveries: DataFrame, name: str) -> DataFrame:
+        p = build_panel(deliveries, missing).select("row_id", "region", "service", "period", "unit_cost", "split")
+        return (only_test(two_sided_mean(p, ["unit_cost"]))
+                .select("row_id", F.struct("region", "service", "period").alias(f"{name}_cell"),
+                        F.col("predict_unit_cost").alias(f"{name}_unit_cost")))
+
+    both = imputed(observed.where(F.col("loaded_at") < until), "before").join(imputed(observed, "after"), "row_id", "full")
+    status = (F.when(F.col("after_cell").isNull(), "closed").when(F.col("before_cell").isNull(), "opened")
+              .when(~F.col("before_unit_cost").eqNullSafe(F.col("after_unit_cost")), "changed"))
+    return (both.withColumns({"status": status, "cell": F.coalesce("before_cell", "after_cell")}).where("status is not null")
+            .select("row_id", "cell.region", "cell.service", "cell.period", "status", "before_unit_cost", "after_unit_cost"))
+
+
+def panel_from_csv(spark: SparkSession, train_path: str, validation_path: str) -> DataFrame:
+    """The panel from two headed CSV files (or folders of them): known cells and cells to fill."""
+    def rows(path: str, split: str) -> DataFrame:
+        return read_csv(spark, path, OBSERVED_SCHEMA).withColumn("split", F.lit(split)).select(*PANEL_COLUMNS)
+
+    return rows(train_path, TRAIN).unionByName(rows(validation_path, TEST))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelfill.functions.columns import signature
+from panelfill.functions.columns import row_total, signature
 from panelfill.operators.outliers import with_sigma_flags
 from panelfill.operators.quantiles import describe, exact_percentiles
 from panelfill.operators.reshape import pivot_services as pivot
@@ -21,7 +21,7 @@ from panelfill.operators.windows import with_offsets
 from panelfill.plans.common import only_test, panel, train
 from panelfill.sources.predictions import run_predictions
 from panelfill.sources.tables import read_predictions
-from panelfill.spec import COUNT_COLUMNS, TEST, TRAIN
+from panelfill.spec import COUNT_COLUMNS, DEFAULT, TEST, TRAIN, upto
 
 
 def monthly_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,3 +246,20 @@ def imputed_summary(spark: SparkSession, base_dir: str, run: str = "trees_v2") -
     filled = test.join(preds, "row_id", "left").select("predict_case", "predict_unit_cost")
     return describe(filled, ["predict_case", "predict_unit_cost"])
 
+
+
+def facility_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of months in which a series' facility counts stay the same, each compared with the one before."""
+    p = panel(spark, base_dir).dropna(subset=list(COUNT_COLUMNS)).withColumn("counts", F.array(*COUNT_COLUMNS))
+    in_series = DEFAULT.asc()
+    changed = F.coalesce(F.col("counts") != F.lag("counts").over(in_series), F.lit(True)).cast("int")
+    both = F.col("cases").isNotNull() & F.col("members").isNotNull()
+    regimes = (p.withColumn("changed", changed).withColumn("regime", F.sum("changed").over(upto(in_series)).cast("int"))
+               .groupBy("region", "service", "regime")
+               .agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"), F.count(F.lit(1)).alias("n_rows"),
+                    F.min(row_total(COUNT_COLUMNS).cast("long")).alias("total"),
+                    F.try_divide(F.sum(F.when(both, F.col("cases"))), F.sum(F.when(both, F.col("members")))).alias("case_rate")))
+    following = Window.partitionBy("region", "service").orderBy("regime")
+    return regimes.select("region", "service", "regime", "first_period", "last_period", "n_rows", "total",
+                          (F.col("total") - F.lag("total").over(following)).alias("total_change"), "case_rate",
+                          (F.col("case_rate") - F.lag("case_rate").over(following)).alias("rate_change"))

@@ -7,7 +7,8 @@ prediction runs are read back for scoring and merging.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfill.spec import COUNT_COLUMNS
@@ -60,18 +61,18 @@ def read_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "prior_predictions")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads headed CSV files; empty fields, ``NA`` and ``NaN`` load as NULL.
 
-    Pass ``schema`` in production: inference reads the data twice and may guess types per file.
+    Columns are matched by header name in any order. One that the files lack is NULL, and a value
+    that doesn't fit its type is an error.
     """
-    reader = (spark.read.option("header", True).option("nullValue", "NA")
-              .option("nanValue", "NaN").option("emptyValue", None).option("mode", "FAILFAST"))
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if schema is None:
-        return df
-    # A literal NaN in a double column is the same as a missing value for every job here.
-    from panelfill.functions.columns import nan_to_null
-    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
-    return df.withColumns({c: nan_to_null(c) for c in doubles}) if doubles else df
+    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
+
+    def value(field: T.StructField) -> Column:
+        if field.name not in raw.columns:
+            return F.lit(None).cast(field.dataType)
+        text = F.trim(F.col(field.name))
+        return F.when(~text.isin("", "NA", "NaN"), text).cast(field.dataType)
+
+    return raw.select(*[value(f).alias(f.name) for f in schema.fields])
