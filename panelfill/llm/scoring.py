@@ -330,10 +330,11 @@ def _string_logs(shares: DataFrame, order: int, parts: int) -> DataFrame:
 
 def _text_scores(order: int, parts: int) -> Callable:
     def answered(keys: np.ndarray, answers: pd.DataFrame, kind: type) -> np.ndarray:
-        distinct, at = np.unique(keys, return_inverse=True)
+        ascending = np.sort(keys)
+        distinct = ascending[np.append(True, ascending[1:] != ascending[:-1])]
         values = np.empty(len(distinct), kind)
         values[np.argsort(_part(distinct, parts), kind="stable")] = np.concatenate(_unpacked(answers["answers"], kind))
-        return values[at]
+        return HashTable(distinct, values).find(keys)[0]
 
     def run(chunks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row, answers = chunks.iloc[0], answers.sort_values("part")
