@@ -19,8 +19,13 @@ from panelfill.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told: those without text or without a letter."""
+    """Drops documents in which no language can be told: those without text or without a letter.
+
+    If no language could be learned, as in a table without labels, all documents with a letter stay.
+    """
     model = language.train(docs.select("text", "lang"))
+    if not model.names:
+        return docs.where(language.has_letter("text"))
     found = docs.withColumn("found_language", language.detect(docs, "text", model))
     return found.where(F.col("found_language.lang_pred") != language.UNKNOWN).select(*docs.columns)
 

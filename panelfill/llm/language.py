@@ -114,6 +114,16 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     return LanguageModel(names, table)
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter, as the trigrams see it; not NULL."""
+
+    @F.pandas_udf("boolean")
+    def udf(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return udf(F.col(text))
+
+
 def detect(df: DataFrame, text: str, model: LanguageModel) -> Column:
     """Column of ``lang_pred, score, languages, proportions`` for a text column.
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from corpus import SCHEMA, rows
+from pyspark.sql import functions as F
 
 
 def test_stages(spark, tmp_path):
@@ -26,3 +27,11 @@ def test_stages(spark, tmp_path):
     # Four rows have no letter; copies go next; each source keeps at least one document.
     assert sizes[0] == len(rows()) - 4 and sizes[1] < sizes[0] and sizes[2] <= sizes[1]
     assert {r.doc_id for r in result.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").distinct().collect()}
+
+
+def test_documents_without_labels_stay(spark, tmp_path):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame(rows(), SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and kept.count() == len(rows()) - 4
