@@ -25,8 +25,8 @@ from panelfill.llm.common import stored
 
 SEQUENCE_TOKENS = 4_096
 SHARD_TOKENS = 2_000_000
-#: Terms of the seed that are looked up: those with the highest weight.
-QUERY_TERMS = 24
+#: Share of a shard's documents from which on a term is common.
+COMMON = 0.03
 K1, B = 1.2, 0.75
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 700_000
@@ -139,25 +139,34 @@ def _document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
 
 class Shard:
-    """Inverted index of a shard's documents; ``weights`` are the terms' inverse document frequencies."""
+    """Inverted index of a shard's documents; ``weights`` are the terms' inverse document frequencies.
+
+    The scores of common terms are kept for all documents, so that adding them up needs no look-up.
+    """
 
     def __init__(self, documents: list[np.ndarray], weights: np.ndarray, mean_length: float):
-        self.lengths = np.array([len(d) for d in documents])
+        self.documents, self.lengths = documents, np.array([len(d) for d in documents])
         owner = np.repeat(np.arange(len(documents)), self.lengths)
         pairs, counts = np.unique(np.concatenate(documents).astype(np.int64) * len(documents) + owner, return_counts=True)
         terms, self.owners = np.divmod(pairs, len(documents))
         norm = K1 * (1 - B + B * self.lengths[self.owners] / mean_length)
         self.scores = weights[terms] * counts * (K1 + 1) / (counts + norm)
         self.starts = np.searchsorted(terms, np.arange(len(weights) + 1))
-        by_owner = np.lexsort((-self.scores, self.owners))
-        first = np.searchsorted(self.owners[by_owner], np.arange(len(documents) + 1))
-        self.queries = [terms[by_owner[a:min(b, a + QUERY_TERMS)]] for a, b in zip(first[:-1], first[1:])]
+        common = np.flatnonzero(np.diff(self.starts) > COMMON * len(documents))
+        self.row = np.full(len(weights), -1)
+        self.row[common] = np.arange(len(common))
+        self.table, full = np.zeros((len(common), len(documents)), np.float32), self.row[terms] >= 0
+        self.table[self.row[terms[full]], self.owners[full]] = self.scores[full]
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a query term with the seed, best first, ties by position."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.queries[seed]]
-        found = np.concatenate([self.owners[s] for s in spans])
-        total = np.bincount(found, np.concatenate([self.scores[s] for s in spans]), minlength=len(unused))
+        """Unused documents that share a term with the seed, best first by all of its terms, ties by position."""
+        terms = np.unique(self.documents[seed])
+        row = self.row[terms]
+        total = self.table[row[row >= 0]].sum(axis=0, dtype=np.float64)
+        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms[row < 0]]
+        if spans:
+            found = np.concatenate([self.owners[s] for s in spans])
+            total += np.bincount(found, np.concatenate([self.scores[s] for s in spans]), minlength=len(unused))
         hits = np.flatnonzero((total > 0) & unused)
         return hits[np.argsort(-total[hits], kind="stable")]
 

@@ -213,6 +213,18 @@ def test_packing_loses_no_token(docs, none, tokenizer_file):
     assert packing.pack(none, tokenizer_file).count() == 0
 
 
+def test_all_terms_of_a_seed_count():
+    rng = np.random.default_rng(6)
+    documents = [rng.integers(0, 400, rng.integers(5, 300)).astype("<u4") for _ in range(50)]
+    documents += [rng.integers(400, 4_000, 300).astype("<u4") for _ in range(50)]
+    weights, mean = rng.random(4_000) + 0.1, np.mean([len(d) for d in documents])
+    shard, unused = packing.Shard(documents, weights, mean), np.ones(100, bool)
+    for seed in (0, 70):
+        expected = [sum(weights[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(d) / mean)) for t, n in Counter(d.tolist()).items()
+                        if t in documents[seed]) for d in documents]
+        assert shard.neighbours(seed, unused).tolist() == sorted(np.flatnonzero(expected), key=lambda i: -expected[i])
+
+
 def test_scores_against_word_counts(docs, none):
     is_training = F.coalesce(F.col("doc_id") % 5 != 0, F.lit(True))
     known = [(i, [*t.encode().lower().split(), None], i is None or i % 5 != 0) for i, t in TEXTS]
