@@ -7,7 +7,8 @@ Equal strings of the searched length then lie side by side and are verified byte
 Most suffixes start no repeated string, and sorting them would be wasted. Each string of ``length`` bytes
 is therefore filed under the hash of one of its substrings of ``CORE`` bytes, the one with the smallest
 hash. Equal strings have equal cores, so only strings whose core occurs twice are sent on to be sorted.
-Neighbouring strings share a core; such a run travels as one record with its text.
+Neighbouring strings share a core; such a run travels as one record with its text. The runs of a very
+frequent core are taken apart, and their strings are dealt out by their own hashes: equal strings still meet.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ CORE = 48
 #: Neighbouring rows that are worked on together: two to this power.
 CHUNK_BITS = 9
 BYTES_PER_GROUP = 16_000_000
+#: Runs with the same core from which on they are taken apart.
+FREQUENT = 5_000
 KEYS_SCHEMA = "chunk long, part int, cores binary, copies binary"
 RUNS_SCHEMA = "part int, runs binary, text binary"
 CUT_SCHEMA = "chunk long, starts binary, ends binary"
@@ -175,6 +178,11 @@ def _chunks(batches: Iterator[pd.DataFrame], length: int) -> Iterator[tuple[int,
         yield int(held["chunk"].iloc[0]), Chunk(held.sort_values("row"), length)
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ hashes >> np.uint64(32)
+
+
 def _by_part(values: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     part = (values % np.uint64(parts)).astype(np.int64)
     order, ends = np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))
@@ -185,20 +193,26 @@ def _list_cores(length: int, parts: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, chunk in _chunks(batches, length):
             cores, copies = np.unique(chunk.runs()[3], return_counts=True)
-            yield pd.DataFrame([(number, p, cores[own].tobytes(), np.minimum(copies[own], 2).astype(np.uint8).tobytes())
+            yield pd.DataFrame([(number, p, cores[own].tobytes(), np.minimum(copies[own], 255).astype(np.uint8).tobytes())
                                 for p, own in _by_part(cores, parts)], columns=["chunk", "part", "cores", "copies"])
 
     return run
 
 
-def _repeated_cores(listed: pd.DataFrame) -> pd.DataFrame:
-    """For each chunk, those of its cores that occur twice in the table."""
-    cores = np.frombuffer(b"".join(listed["cores"]), np.uint64)
-    distinct, at = np.unique(cores, return_inverse=True)
-    twice = (np.bincount(at, np.frombuffer(b"".join(listed["copies"]), np.uint8), minlength=len(distinct)) > 1)[at]
-    ends = np.cumsum([len(c) // 8 for c in listed["cores"]])
-    return pd.DataFrame([(c, cores[a:b][twice[a:b]].tobytes()) for c, a, b in zip(listed["chunk"], np.append(0, ends[:-1]), ends)
-                         if twice[a:b].any()], columns=["chunk", "cores"])
+def _repeated_cores(frequent: int):
+    """For each chunk, those of its cores that occur twice in the table, and which of them are frequent."""
+
+    def run(listed: pd.DataFrame) -> pd.DataFrame:
+        cores = np.frombuffer(b"".join(listed["cores"]), np.uint64)
+        distinct, at = np.unique(cores, return_inverse=True)
+        copies = np.bincount(at, np.frombuffer(b"".join(listed["copies"]), np.uint8), minlength=len(distinct))[at]
+        twice, often = copies > 1, copies >= frequent
+        ends = np.cumsum([len(c) // 8 for c in listed["cores"]])
+        return pd.DataFrame([(c, cores[a:b][twice[a:b]].tobytes(), cores[a:b][often[a:b]].tobytes())
+                             for c, a, b in zip(listed["chunk"], np.append(0, ends[:-1]), ends) if twice[a:b].any()],
+                            columns=["chunk", "cores", "frequent"])
+
+    return run
 
 
 def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -215,10 +229,17 @@ def _candidates(length: int, parts: int):
         chunk = Chunk(rows.sort_values("row"), length)
         text, first, count, cores = chunk.runs()
         asked = np.isin(cores, np.frombuffer(b"".join(repeated["cores"]), np.uint64))
-        first, count = first[asked], count[asked]
+        first, count, cores = first[asked], count[asked], cores[asked]
+        often = np.isin(cores, np.frombuffer(b"".join(repeated["frequent"]), np.uint64))
+        single = _ragged(first[often], count[often])
+        apart = np.repeat(cores[often], count[often]) ^ _mixed(text.hashes(single, length))
+        first, cores = np.append(first[~often], single), np.append(cores[~often], apart)
+        count = np.append(count[~often], np.ones(len(single), np.int64))
         runs = np.zeros(len(first), RUN)
-        runs["core"], runs["at"], runs["strings"], runs["chunk"] = cores[asked], first, count, key[0]
+        runs["core"], runs["at"], runs["strings"], runs["chunk"] = cores, first, count, key[0]
         runs["whole"] = text.hashes(first, count + length - 1) + count.astype(np.uint64) * np.uint64(BASE)
+        # Strings taken apart are merged within the chunk only; those of different chunks are compared byte by byte.
+        runs["whole"][len(first) - len(single):] += np.uint64(int(key[0]) * BASE % (1 << 64))
         ids = chunk.rows["id"].astype("Int64").fillna(NO_ID).to_numpy(np.int64)
         runs["id"] = ids[np.searchsorted(chunk.firsts, first, side="right") - 1]
         runs = runs[np.lexsort((runs["at"], runs["id"], runs["whole"], runs["core"]))]
@@ -312,7 +333,8 @@ def _cut(length: int):
     return run
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text: str = "text",
+                   frequent: int = FREQUENT) -> DataFrame:
     """Each document without the bytes of any ``length``-byte string that starts earlier in the table.
 
     Returns ``id, n_bytes, n_removed, n_spans, kept`` (the bytes that stay). Earlier is a smaller id, or an
@@ -330,7 +352,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_column: str = "doc_id"
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = groups_for(spark, size, BYTES_PER_GROUP)
     repeated = stored(rows.mapInPandas(_list_cores(length, parts), KEYS_SCHEMA).groupBy("part")
-                      .applyInPandas(_repeated_cores, "chunk long, cores binary"), "repeated-cores")
+                      .applyInPandas(_repeated_cores(frequent), "chunk long, cores binary, frequent binary"), "repeated-cores")
     cuts = (rows.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInPandas(_candidates(length, parts), RUNS_SCHEMA)
             .groupBy("part").applyInPandas(_find_repeats(length), CUT_SCHEMA))
     return rows.groupBy("chunk").cogroup(cuts.groupBy("chunk")).applyInPandas(_cut(length), KEPT_SCHEMA)

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from corpus import SCHEMA, rows
@@ -124,6 +125,17 @@ def test_repeated_strings(docs, none):
     assert suffix_dedup.remove_repeats(none, 100).count() == 0
 
 
+def test_strings_around_a_frequent_passage_are_dealt_out(docs, spark):
+    found = suffix_dedup.remove_repeats(docs, 100, frequent=2).collect()
+    assert Counter((r.id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == earlier_bytes(100)
+    # Made-up rows: one passage, followed by a text of its own in each.
+    passage = "".join(chr(97 + i * i % 23) for i in range(90))
+    rows = pd.DataFrame({"row": range(60), "id": range(60), "text": [f"{passage}{hashlib.sha256(bytes([i])).hexdigest()}" for i in range(60)]})
+    cores = np.unique(suffix_dedup.Chunk(rows, 100).runs()[3]).tobytes()
+    sent = suffix_dedup._candidates(100, 50)((0,), rows, pd.DataFrame({"cores": [cores], "frequent": [cores]}))
+    assert len(sent) == 50 and max(map(len, sent["runs"])) < sum(map(len, sent["runs"])) / 10
+
+
 def test_suffixes_sort_as_bytes_do():
     rng = np.random.default_rng(5)
     data = rng.integers(97, 99, 3_000).astype(np.uint8)
