@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfill.llm import exact_dedup, language, mixing, packing, scoring, sharding, simhash, suffix_dedup, topk
+from panelfill.llm import exact_dedup, language, mixing, packing, phrases, quality, scoring, sharding, simhash, suffix_dedup, topk
 from panelfill.llm.common import WHITE_SPACE
 from panelfill.sources.tables import read_table
 
@@ -92,3 +92,15 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     vectors = read_table(spark, base_dir, "embeddings")
     return topk.nearest(vectors, F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the good ones of four folds in five."""
+    good = read_table(spark, base_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    return (quality.score_quality(_documents(spark, base_dir), good, _fold(5) != 0)
+            .select("doc_id", (~F.col("trained")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def frequent_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_documents(spark, base_dir))
