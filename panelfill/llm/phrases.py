@@ -141,8 +141,8 @@ def _frequent(bits: int, parts: int, enough: int) -> Callable:
     """Tells each chunk which fingerprints of a range occur often enough in all chunks together."""
 
     def run(key: tuple, shares: pd.DataFrame) -> pd.DataFrame:
-        first = -(-(key[0] << bits) // parts)
-        total = np.zeros(-(-((key[0] + 1) << bits) // parts) - first, np.min_scalar_type(2 * enough))
+        first, end = (-(-(part << bits) // parts) for part in (int(key[0]), int(key[0]) + 1))
+        total = np.zeros(end - first, np.min_scalar_type(2 * enough))
         for steps, counts in zip(shares["steps"], shares["counts"]):
             keys = np.cumsum(_unpacked(steps, np.uint64)).astype(np.int64) - first
             total[keys] = np.minimum(total[keys] + _unpacked(counts, np.uint32), enough)
