@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -27,7 +28,7 @@ from panelfill.llm.suffix_dedup import HashedText
 
 WORDS = 4
 UNKNOWN = "und"
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 #: Bytes of text for each part of the fingerprints.
 BYTES_PER_PART = 20_000_000
 #: Ends a piece of text; no UTF-8 text holds this byte.
@@ -37,6 +38,7 @@ READ_AS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghij
 CHUNK_SCHEMA = "chunk long, lang string, words long, size long, data binary"
 SHARE_SCHEMA = "chunk long, part int, steps binary, counts binary"
 FREQUENT_SCHEMA = "chunk long, part int, steps binary"
+READ_SCHEMA = "lang string, part int, lengths binary, text binary, counts binary"
 PHRASE_SCHEMA = "lang string, phrase string, words int, n long"
 
 
@@ -56,6 +58,12 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
 
 
+def _strings(lengths: np.ndarray, text: np.ndarray | bytes) -> pa.Array:
+    """Strings that lie one after the other in ``text``."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets), pa.py_buffer(text))
+
+
 class PhraseText:
     """Marked text with the place and fingerprint of every phrase in it."""
 
@@ -89,9 +97,14 @@ class PhraseText:
         return same
 
     def strings(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
-        places = np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-        return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(self.codes[places]))
+        places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return _strings(lengths, self.codes[places])
+
+
+def _range(short: np.ndarray, bits: int, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges a fingerprint of so many bits lies in, told by its first 32 bits."""
+    top = min(bits, 32)
+    return ((short >> np.uint64(bits - top)) * np.uint64(parts)) >> np.uint64(top)
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,8 +141,7 @@ def _shares(bits: int, parts: int, enough: int) -> Callable:
                 short = np.concatenate([text.phrases(n)[2] >> np.uint64(64 - bits) for n in range(1, WORDS + 1)])
                 keys, counts = np.unique(short, return_counts=True)
                 counts = np.minimum(counts, enough).astype(np.uint32)
-                part = (keys * np.uint64(parts)) >> np.uint64(bits)
-                ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+                ends = np.searchsorted(_range(keys, bits, parts), np.arange(parts + 1, dtype=np.uint64))
                 yield pd.DataFrame([(chunk, p, _packed(np.diff(keys[a:b], prepend=np.uint64(0))), _packed(counts[a:b]))
                                     for p, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b],
                                    columns=["chunk", "part", "steps", "counts"])
@@ -141,7 +153,8 @@ def _frequent(bits: int, parts: int, enough: int) -> Callable:
     """Tells each chunk which fingerprints of a range occur often enough in all chunks together."""
 
     def run(key: tuple, shares: pd.DataFrame) -> pd.DataFrame:
-        first, end = (-(-(part << bits) // parts) for part in (int(key[0]), int(key[0]) + 1))
+        top = min(bits, 32)
+        first, end = (-(-(part << top) // parts) << (bits - top) for part in (int(key[0]), int(key[0]) + 1))
         total = np.zeros(end - first, np.min_scalar_type(2 * enough))
         for steps, counts in zip(shares["steps"], shares["counts"]):
             keys = np.cumsum(_unpacked(steps, np.uint64)).astype(np.int64) - first
@@ -156,8 +169,8 @@ def _frequent(bits: int, parts: int, enough: int) -> Callable:
     return run
 
 
-def _read(bits: int) -> Callable:
-    """Counts the phrases of a chunk that may be frequent, as text."""
+def _read(bits: int, parts: int) -> Callable:
+    """Counts the phrases of a chunk that may be frequent, as text; sends them in order, which compresses them well."""
 
     def run(chunks: pa.Table, answers: pa.Table) -> pa.Table:
         row = chunks.to_pylist()[0]
@@ -168,7 +181,7 @@ def _read(bits: int) -> Callable:
         mask = np.uint64((1 << max(10, (64 * len(known)).bit_length())) - 1)
         listed = np.zeros(int(mask) + 1, bool)
         listed[known & mask] = True
-        tables = []
+        found = []
         for words in range(1, WORDS + 1):
             starts, lengths, prints = text.phrases(words)
             wanted = listed[(prints >> np.uint64(64 - bits)) & mask]
@@ -178,11 +191,32 @@ def _read(bits: int) -> Callable:
             odd = np.flatnonzero(~alike)  # another phrase with the same fingerprint: counted one by one
             np.subtract.at(counts, at[odd], 1)
             chosen = np.append(first, odd)
-            tables.append(pa.table({"lang": pa.array([row["lang"]] * len(chosen), pa.string()),
-                                    "phrase": text.strings(starts[chosen], lengths[chosen]),
-                                    "words": pa.array(np.full(len(chosen), words, np.int32)),
-                                    "n": pa.array(np.append(counts, np.ones(len(odd), np.int64)))}))
-        return pa.concat_tables(tables)
+            found.append((starts[chosen], lengths[chosen], _range(prints[chosen] >> np.uint64(64 - bits), bits, parts), np.append(counts, np.ones(len(odd), np.int64))))
+        starts, lengths, part, counts = map(np.concatenate, zip(*found))
+        order = pc.sort_indices(text.strings(starts, lengths)).to_numpy()
+        order = order[np.argsort(part[order], kind="stable")]
+        ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+        sent = []
+        for number, chosen in ((p, order[a:b]) for p, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b):
+            letters = text.strings(starts[chosen], lengths[chosen]).buffers()[2]
+            sent.append((row["lang"], number, _packed(lengths[chosen]), zlib.compress(letters, 1), _packed(counts[chosen])))
+        columns = zip(*sent) if sent else [[]] * 5
+        kinds = (pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "part", "lengths", "text", "counts"])
+
+    return run
+
+
+def _counted(enough: int) -> Callable:
+    """Adds up the counts of each phrase over all chunks."""
+
+    def run(key: tuple, sent: pa.Table) -> pa.Table:
+        tables = [pa.table([_strings(_unpacked(r["lengths"], np.int64), zlib.decompress(r["text"])), _unpacked(r["counts"], np.int64)], ["phrase", "n"])
+                  for r in sent.select(["lengths", "text", "counts"]).to_pylist()]
+        total = pa.concat_tables(tables).group_by("phrase").aggregate([("n", "sum")])
+        total = total.filter(pc.greater_equal(total["n_sum"], enough))
+        words = pc.add(pc.count_substring(total["phrase"], " "), 1)
+        return pa.table([pa.repeat(key[0], len(total)), total["phrase"], words.cast(pa.int32()), total["n_sum"]], ["lang", "phrase", "words", "n"])
 
     return run
 
@@ -196,8 +230,8 @@ def frequent_phrases(chunks: DataFrame, enough: int) -> DataFrame:
     parts = max(shuffle_partitions(spark), math.ceil(size / BYTES_PER_PART))
     answers = (chunks.mapInPandas(_shares(bits, parts, enough), SHARE_SCHEMA)
                .groupBy("part").applyInPandas(_frequent(bits, parts, enough), FREQUENT_SCHEMA))
-    return (chunks.select("chunk", "lang", "data").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_read(bits), PHRASE_SCHEMA)
-            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= enough))
+    return (chunks.select("chunk", "lang", "data").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(_read(bits, parts), READ_SCHEMA)
+            .groupBy("lang", "part").applyInArrow(_counted(enough), PHRASE_SCHEMA))
 
 
 def _part(first: str, length: str) -> F.Column:

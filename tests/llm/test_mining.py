@@ -69,9 +69,8 @@ def test_phrases_with_one_fingerprint_come_apart(monkeypatch):
     chunk = pd.DataFrame([{"chunk": 1, "lang": "en", "data": zlib.compress(data)}])
     shares = pd.concat(phrases._shares(16, 4, 2)(iter([chunk])))
     told = phrases._frequent(16, 4, 2)((int(shares["part"].iloc[0]),), shares)
-    found = Counter()
-    for row in phrases._read(16)(pa.Table.from_pandas(chunk), pa.Table.from_pandas(told)).to_pylist():
-        found[row["phrase"]] += row["n"]
+    read = phrases._read(16, 4)(pa.Table.from_pandas(chunk), pa.Table.from_pandas(told))
+    found = {r["phrase"]: r["n"] for r in phrases._counted(1)((pa.scalar("en"),), read).to_pylist()}
     assert found == {"one": 3, "two": 2, "six": 1, "a": 1, "bc": 1, "ab": 1, "c": 1, "one two": 2, "one six": 1, "a bc": 1, "ab c": 1}
 
 
