@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfill.llm.common import WHITE_SPACE, groups_for, stored
+from panelfill.llm.common import WHITE_SPACE, free_name, groups_for, stored
 
 INDEX_SCHEMA = "shard int, level_bits array<int>, bits binary, digests binary, keep_ids binary, sizes binary"
 GROUP_SCHEMA = "digest binary, keep_id long, group_size long"
@@ -146,12 +146,12 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
-    digest = "text_digest_of_row"
+    digest, kept_id, kept_digest, repeats = (free_name(docs, n) for n in ("row_digest", "kept_id", "kept_digest", "copies"))
     kept = (find_copies(docs, id_column, text).where("kept")
-            .select(F.col("id").alias("kept_id"), F.col("digest").alias("kept_digest"), "copies"))
+            .select(F.col("id").alias(kept_id), F.col("digest").alias(kept_digest), F.col("copies").alias(repeats)))
     rows = docs.withColumn(digest, F.unhex(text_digest(text))).join(
-        kept, F.col(id_column).cast("long").eqNullSafe(F.col("kept_id")) & (F.col(digest) == F.col("kept_digest")))
+        kept, F.col(id_column).cast("long").eqNullSafe(F.col(kept_id)) & (F.col(digest) == F.col(kept_digest)))
     # Only rows that repeat both id and text are left to reduce.
-    once = rows.where("copies = 1")
-    repeated = rows.where("copies > 1").dropDuplicates(["kept_id", "kept_digest"])
-    return once.unionByName(repeated).select(*[docs[c] for c in docs.columns])
+    once = rows.where(F.col(repeats) == 1)
+    repeated = rows.where(F.col(repeats) > 1).dropDuplicates([kept_id, kept_digest])
+    return once.unionByName(repeated).select(*docs.columns)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfill.llm import exact_dedup, language, mixing, packing, phrases, quality, scoring, sharding, simhash, suffix_dedup, topk
-from panelfill.llm.common import WHITE_SPACE
 from panelfill.sources.tables import read_table
 
 SHARDS = 16
@@ -53,8 +52,7 @@ def shuffled_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_count(text: str) -> Column:
     """Words between white space; NULL has none."""
-    trimmed = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), rf"^{WHITE_SPACE}|{WHITE_SPACE}$", "")
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, WHITE_SPACE))).cast("long")
+    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

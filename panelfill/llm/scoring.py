@@ -371,8 +371,8 @@ def score_texts(docs: DataFrame, is_training: Column, id_column: str = "doc_id",
     words = stored(_shares(chunks, word_keys, parts).groupBy("part")
                    .applyInPandas(_word_totals, f"{ANSWER_SCHEMA}, distinct long, tokens long"), "word-counts")
     distinct, tokens = (n or 0 for n in words.agg(F.sum("distinct"), F.sum("tokens")).first())
-    # Counted again where they are needed twice, which costs less than keeping them.
-    strings = _string_logs(_shares(chunks, lambda data: byte_strings(data, order), parts), order, parts)
+    counted = stored(_shares(chunks, lambda data: byte_strings(data, order), parts), "string-counts")
+    strings = _string_logs(counted, order, parts)
     answers = (words.select("chunk", "part", "answers", F.lit(True).alias("of_words"))
                .unionByName(strings.withColumn("of_words", F.lit(False))))
     scored = (chunks.drop("size").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_text_scores(order, parts), ROW_SCHEMA))
