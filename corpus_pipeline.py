@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfill.llm import exact_dedup, language, mixing, packing, simhash
-from panelfill.llm.common import stored
+from panelfill.llm.common import free_name, stored
 from panelfill.llm.jobs import word_count
 from panelfill.sources.tables import read_table
 
@@ -26,8 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     model = language.train(docs.select("text", "lang"))
     if not model.names:
         return docs.where(language.has_letter("text"))
-    found = docs.withColumn("found_language", language.detect(docs, "text", model))
-    return found.where(F.col("found_language.lang_pred") != language.UNKNOWN).select(*docs.columns)
+    name = free_name(docs, "found_language")
+    found = docs.withColumn(name, language.detect(docs, "text", model))
+    return found.where(F.col(f"{name}.lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -37,23 +38,28 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    kept = (simhash.near_groups(docs, shingle_words=4, bits=4).groupBy("component_id").agg(F.min("id").alias("kept_id"))
-            .select("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept_id = free_name(docs, "kept_id")
+    kept = (simhash.near_groups(docs, shingle_words=4, bits=4).groupBy("component_id").agg(F.min("id").alias(kept_id))
+            .select(kept_id))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source comes near its target share of all words.
 
-    A document stays as often as the mixture takes it whole, to the nearest number.
+    A document stays as often as the mixture takes it whole, to the nearest number. Where that would leave nothing
+    of a source that the mixture takes words from, the document it takes most of stays once.
     """
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
-    taken = (mixing.words_taken(*mixing.mix(sized)).where("size > 0")
-             .groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("share"))
-             .withColumn("times", F.round("share").cast("int")).where("times > 0")
-             .select(F.col("doc_id").alias("taken_id"), "times"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("copy_number", F.explode(F.sequence(F.lit(1), "times"))).select(*[docs[c] for c in docs.columns]))
+    shares = stored(mixing.words_taken(*mixing.mix(sized)).where("taken > 0").groupBy("source", "doc_id")
+                    .agg((F.sum("taken") / F.sum("size")).alias("share")).withColumn("times", F.round("share").cast("int")), "shares")
+    lost = (shares.groupBy("source").agg(F.max("times").alias("times"), F.max(F.struct("share", "doc_id")).alias("most"))
+            .where("times = 0").select("most.doc_id", F.lit(1).alias("times")))
+    taken_id, times, number = (free_name(docs, n) for n in ("taken_id", "times", "copy_number"))
+    taken = (shares.where("times > 0").select("doc_id", "times").unionByName(lost)
+             .select(F.col("doc_id").alias(taken_id), F.col("times").alias(times)))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col(taken_id)))
+            .withColumn(number, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

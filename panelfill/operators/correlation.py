@@ -1,38 +1,73 @@
-"""Pearson correlations over pairwise-complete rows, as one grouped aggregation.
+"""Pearson correlations over pairwise-complete rows, in one pass over the data.
 
-Pairs are stacked into rows ``(x, y, x value, y value)`` and grouped by pair; the ``regr_*``
-aggregates skip rows where either value is NULL and combine map-side, so the cost is one pass
-over the data however many pairs there are, and only the pairs asked for are computed. A pair
-with fewer than two complete rows, or a constant column among them, has a NULL coefficient
-(``corr`` would raise on a zero variance instead).
+Each task sums up its rows for all pairs at once: complete rows, means, squares and products around these means.
+Such summaries can be merged, so no row is multiplied and only one summary for each task and pair is shuffled.
+A pair with fewer than two complete rows, or a constant column among them, has a NULL coefficient.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def pearson(x: Column, y: Column) -> tuple[Column, Column]:
-    """``(n, r)``: complete pairs and their Pearson coefficient, NULL when undefined."""
+    """Aggregates ``(n, r)``: complete pairs and their Pearson coefficient, NULL when undefined."""
     n = F.regr_count(y, x)
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
     return n, F.when(n >= 2, r)
 
 
+SUMMARY = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "low_x", "high_x", "low_y", "high_y")
+
+
+def _summary(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Summary of each pair of columns, NaN standing for an unknown value; one row for each of ``SUMMARY``."""
+    both = ~(np.isnan(x) | np.isnan(y))
+    n = both.sum(axis=0)
+    sides = []
+    for values in (x, y):
+        mean = np.where(both, values, 0).sum(axis=0) / np.maximum(n, 1)
+        sides.append((mean, np.where(both, values - mean, 0), np.where(both, values, np.inf).min(axis=0), np.where(both, values, -np.inf).max(axis=0)))
+    (mx, dx, low_x, high_x), (my, dy, low_y, high_y) = sides
+    return np.stack([n, mx, my, (dx * dx).sum(axis=0), (dy * dy).sum(axis=0), (dx * dy).sum(axis=0), low_x, high_x, low_y, high_y])
+
+
+def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    n = np.maximum(a[0] + b[0], 1)
+    dx, dy, both = b[1] - a[1], b[2] - a[2], a[0] * b[0] / n
+    return np.stack([a[0] + b[0], a[1] + dx * b[0] / n, a[2] + dy * b[0] / n, a[3] + b[3] + dx * dx * both, a[4] + b[4] + dy * dy * both,
+                     a[5] + b[5] + dx * dy * both, np.minimum(a[6], b[6]), np.maximum(a[7], b[7]), np.minimum(a[8], b[8]), np.maximum(a[9], b[9])])
+
+
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``(x, y, n, r)`` for each listed pair of columns."""
-    stacked = df.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                 F.col(a).cast("double").alias("_xv"), F.col(b).cast("double").alias("_yv"))
-        for a, b in pairs])))
-    # A pair is listed with n = 0 even if there is no row at all.
-    bare = df.sparkSession.createDataFrame([(a, b, None, None) for a, b in pairs], stacked.schema)
-    stacked = stacked.unionByName(bare)
-    n, r = pearson(F.col("_xv"), F.col("_yv"))
-    return stacked.groupBy("x", "y").agg(n.alias("n"), r.alias("r"))
+    """``(x, y, n, r)`` for each listed pair of columns; a pair without rows has n = 0."""
+    columns = list(dict.fromkeys(c for pair in pairs for c in pair))
+    left, right = (np.array([columns.index(pair[i]) for pair in pairs], int) for i in (0, 1))
+
+    def summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for batch in batches:
+            table = batch.to_numpy(np.float64, na_value=np.nan)
+            own = _summary(table[:, left], table[:, right])
+            total = own if total is None else _merged(total, own)
+        if total is not None:
+            yield pd.DataFrame(total.T, columns=SUMMARY).assign(pair=np.arange(len(pairs)))
+
+    found = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+             .mapInPandas(summaries, ", ".join(f"{c} double" for c in SUMMARY) + ", pair int").where("n > 0"))
+    own = Window.partitionBy("pair")
+    away = {side: F.col(f"mean_{side}") - F.sum(F.col("n") * F.col(f"mean_{side}")).over(own) / F.sum("n").over(own) for side in "xy"}
+    moments = found.withColumns({f"away_{side}": a for side, a in away.items()}).groupBy("pair").agg(
+        F.sum("n").cast("long").alias("n"), *[F.sum(F.col(a + b) + F.col("n") * F.col(f"away_{a}") * F.col(f"away_{b}")).alias(a + b) for a, b in ("xx", "yy", "xy")],
+        *[(F.max(f"high_{side}") > F.min(f"low_{side}")).alias(f"varies_{side}") for side in "xy"])
+    r = F.when((F.col("n") >= 2) & F.col("varies_x") & F.col("varies_y"), F.try_divide("xy", F.sqrt(F.col("xx") * F.col("yy"))))
+    names = df.sparkSession.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, x string, y string")
+    return names.join(moments, "pair", "left").select("x", "y", F.coalesce("n", F.lit(0).cast("long")).alias("n"), r.alias("r"))
 
 
 def ordered_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -52,15 +87,8 @@ def touching(pairs: Iterable[tuple[str, str]], focus: Sequence[str]) -> list[tup
 
 def focus_correlations(df: DataFrame, terms: Sequence[str], targets: Sequence[str]) -> DataFrame:
     """One row per term: its correlation ``r_<target>`` with each target column."""
-    stacked = df.select(*[F.col(t).cast("double").alias(f"_t_{t}") for t in targets], F.inline(F.array(*[
-        F.struct(F.lit(c).alias("term"), F.col(c).cast("double").alias("_v")) for c in terms])))
-    bare = df.sparkSession.createDataFrame([(*[None] * len(targets), c, None) for c in terms], stacked.schema)
-    stacked = stacked.unionByName(bare)
-    aggs = []
-    for t in targets:
-        _, r = pearson(F.col("_v"), F.col(f"_t_{t}"))
-        aggs.append(r.alias(f"r_{t}"))
-    return stacked.groupBy("term").agg(*aggs)
+    found = pair_correlations(df, [(term, target) for term in terms for target in targets])
+    return found.groupBy(F.col("x").alias("term")).agg(*[F.max(F.when(F.col("y") == t, F.col("r"))).alias(f"r_{t}") for t in targets])
 
 
 def rank_correlations(found: DataFrame, targets: Sequence[str]) -> DataFrame:
