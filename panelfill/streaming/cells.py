@@ -112,6 +112,7 @@ def touched_buckets(changed: DataFrame, spec: PanelSpec = DEFAULT) -> list[int]:
 
 
 SNAPSHOTS = "_snapshots"
+SCHEMA = "_schema"
 
 
 def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
@@ -129,10 +130,13 @@ def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
 def _log_rows(spark: SparkSession, path: str, buckets: list[int] | None, schema: T.StructType | None = None) -> DataFrame:
     """Committed log entries newer than the newest snapshot, plus that snapshot at its batch id.
 
-    ``schema`` is needed for a log partitioned by series bucket that may hold no rows yet: it has no
-    file that would tell the columns.
+    A log partitioned by series bucket has no file that would tell the columns while it holds no rows:
+    they come from ``schema`` or from the empty table beside the log.
     """
     reader = spark.read
+    fs, beside, _ = file_system(spark, f"{path}{SCHEMA}")
+    if schema is None and fs.exists(beside):
+        schema = spark.read.parquet(f"{path}{SCHEMA}").schema
     if schema is not None:
         folders = [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType()),
                    T.StructField(SERIES_BUCKET, T.IntegerType())]
@@ -158,10 +162,12 @@ def compact_log(spark: SparkSession, path: str, keys: list[str], spec: PanelSpec
 
     The snapshot folder is named by the newest batch it covers plus a unique suffix and only
     counts once complete, so a compaction that fails midway leaves readers on the previous state.
-    Returns that batch id.
+    Returns that batch id, or -1 if the log holds no rows, in which case nothing is written.
     """
     # Only finished batches count: one that broke off is written again under its own id.
-    upto = int(_log_rows(spark, path, None).agg(F.max(BATCH)).first()[0])
+    upto = _log_rows(spark, path, None).agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return -1
     latest = read_latest(spark, path, keys)
     out = latest.withColumn(SERIES_BUCKET, series_bucket(spec)) if spec is not None else latest
     writer = out.write.partitionBy(SERIES_BUCKET) if spec is not None else out.write
@@ -210,6 +216,8 @@ def run_ingest(spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpo
     """
     value_columns = [c for c in deliveries.columns if c not in (spec.key, TIME)]
     log_path = f"{out_dir}/{CELL_LOG}"
+    columns = state_rows(cell_state(deliveries, spec), value_columns, spec).schema
+    spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{log_path}{SCHEMA}")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = state_rows(batch, value_columns, spec).persist()

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
-from panelfill.plans import panel_jobs, profile_jobs
+from panelfill.plans import panel_jobs, profile_jobs, stream_jobs
 from panelfill.sources.cells import current_cells
 from panelfill.sources.tables import read_missing, read_observed
 from panelfill.spec import DEFAULT
@@ -122,3 +122,15 @@ def test_neighbours_without_open_cells(spark, odd_dir):
     stream = delivery_stream(spark, odd_dir, "observed_months.parquet")
     run_ingest(spark, stream, out, f"{out}/_checkpoint", handlers=[neighbour_handler(spark, out, none)]).awaitTermination()
     assert read_neighbours(spark, out).count() == read_current_cells(spark, out).count() > 0
+
+
+def test_an_empty_delivery_gives_empty_results(spark, small_dir):
+    source = tempfile.mkdtemp(prefix="panelfill-empty-")
+    pq.write_table(pq.read_table(f"{small_dir}/observed_months.parquet").slice(0, 0), f"{source}/observed_months.parquet")
+    pq.write_table(pq.read_table(f"{small_dir}/missing_months.parquet"), f"{source}/missing_months.parquet")
+    out = tempfile.mkdtemp(prefix="panelfill-ingest-")
+    assert stream_jobs.ingest_observations(spark, source, f"{out}/cells").count() == 0
+    assert compact_log(spark, f"{out}/cells/{CELL_LOG}", ["row_id"], DEFAULT) == -1
+    assert stream_jobs.stream_monthly_rollup(spark, source, f"{out}/months").count() == 0
+    features = stream_jobs.incremental_neighbour_features(spark, source, f"{out}/features")
+    assert features.count() == read_missing(spark, small_dir).select("row_id").distinct().count()
