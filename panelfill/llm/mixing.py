@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfill.llm.common import free_name, shuffle_partitions, stored, sum_before
+from panelfill.llm.common import shuffle_partitions, stored, sum_before
 
 BLOCK_WORDS = 2_048
 
