@@ -11,14 +11,17 @@ from __future__ import annotations
 import itertools
 import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfill.llm.common import stored
@@ -28,99 +31,171 @@ SHARD_TOKENS = 2_000_000
 #: Share of a shard's documents from which on a term is common.
 COMMON = 0.03
 K1, B = 1.2, 0.75
-#: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 700_000
+#: Bytes of text that are tokenised together, but for a longer single text.
+BATCH_BYTES = 16_000_000
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
                 "ids array<int>")
 
 
-class _Known(dict):
-    """Ids by word; a word that isn't there is noted and gives None."""
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of all ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
-    def __init__(self):
-        super().__init__()
-        self.missed: list[bytes] = []
 
-    def __missing__(self, word: bytes) -> None:
-        self.missed.append(word)
+def _joined(parts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all parts in one array, and each part's number of ids."""
+    return np.array([i for part in parts for i in part], np.uint32), np.array([len(part) for part in parts], np.int64)
 
 
 class WordTokenizer:
-    """Token ids of texts from a tokenizer that ignores case and never joins text across white space.
+    """Token ids of texts from a byte-pair tokenizer that ignores case and never joins text across white space.
 
-    Words repeat, so the ids of each are computed once and remembered.
+    It takes runs of letters, single digits and runs of other signs as pieces. A batch's distinct words and pieces
+    are found first, and byte pairs are merged in all pieces of one length together. Words with an apostrophe, a
+    special token's first sign, or characters that need normalising go through the tokenizer library, as do very
+    long pieces.
     """
 
+    LETTER, NUMBER, SIGN, HARD = range(4)
+    LONG_PIECE = 48
+
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(definition)["model"]["end_of_word_suffix"]
-        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closing[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.known = _Known()
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of distinct words. Those of letters alone are encoded together and cut at closing tokens."""
-        texts = [w.decode() for w in words]
-        if all(map(str.isalpha, texts)):
-            ids = np.array(self.tokenizer.encode(" ".join(texts), add_special_tokens=False).ids, "<u4")
-            ends = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist()
-            if len(ends) == len(words):
-                data = ids.tobytes()
-                return [data[a:b] for a, b in zip([0, *ends[:-1]], ends)]
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Adds words; a sentence's mark after a letter has ids of its own, so the word is looked up without it."""
-        split = {}
-        for word in words:
-            plain = word if b"<|" in word else word.lower()  # special tokens are told by case
-            tail = plain[-1:] if plain[-1:] in b".,;:!?" and plain[-2:-1].isalpha() else b""
-            split[word] = plain[:len(plain) - len(tail)], tail
-        new = {part for parts in split.values() for part in parts if part}.difference(self.known)
-        letters = [w for w in new if w.decode().isalpha()]
-        for group in (letters, list(new.difference(letters))):
-            for start in range(0, len(group), 500):
-                self.known.update(zip(group[start:start + 500], self._encode_words(group[start:start + 500])))
-        for word, (plain, tail) in split.items():
-            self.known[word] = self.known[plain] + (self.known[tail] if tail else b"")
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text, then ``end_id``."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        words = [t.encode().split() if t else [] for t in texts]
-        flat = list(itertools.chain.from_iterable(words))
-        ids = list(map(self.known.__getitem__, flat))
-        if self.known.missed:
-            self._learn(set(self.known.missed))
-            self.known.missed.clear()
-            for place in [i for i, found in enumerate(ids) if found is None]:
-                ids[place] = self.known[flat[place]]
-        end, ends = np.array([end_id], "<u4").tobytes(), np.cumsum([len(w) for w in words]).tolist()
-        return [b"".join(ids[a:b]) + end for a, b in zip([0, *ends[:-1]], ends)]
+        parsed = json.loads(definition)
+        vocabulary, suffix = parsed["model"]["vocab"], parsed["model"]["end_of_word_suffix"]
+        # Vocabularies of bytes write a visible byte as the character of that number, the others as U+0100 onwards.
+        visible = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+        signs = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+        self.inner = np.array([vocabulary[signs[b]] for b in range(256)])
+        self.final = np.array([vocabulary[signs[b] + suffix] for b in range(256)])
+        merges = parsed["model"]["merges"]
+        pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
+        self.order = np.argsort(pairs)
+        self.pairs, self.merged = pairs[self.order], np.array([vocabulary[left + right] for left, right in merges])
+
+        special = {"'", *(token["content"][0] for token in parsed["added_tokens"])}
+        self.kind, self.lower = np.full(1 << 16, self.HARD, np.uint8), np.arange(1 << 16, dtype=np.uint32)
+        for code in range(1 << 16):
+            lower = chr(code).lower()
+            group = unicodedata.category(lower[0])
+            if (len(lower) > 1 or ord(lower) >> 16 or group[0] == "M" or group in ("Cn", "Cs") or lower in special or lower.isspace()
+                    or 0x1100 <= code < 0x1200 or not unicodedata.is_normalized("NFC", chr(code))):
+                continue
+            self.kind[code] = {"L": self.LETTER, "N": self.NUMBER}.get(group[0], self.SIGN)
+            self.lower[code] = ord(lower)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Place of each pair in the order of merges; their number if it is never merged."""
+        wanted = left << 32 | right
+        found = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == wanted, self.order[found], len(self.pairs))
+
+    def _merge(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of pieces of equally many bytes, a row each, as (rows, their ids) by number of ids."""
+        rows, ids = np.arange(len(data)), self.inner[data]
+        ids[:, -1] = self.final[data[:, -1]]
+        ranks = self._rank(ids[:, :-1], ids[:, 1:])
+        while ids.shape[1] > 1 and len(rows):
+            at = ranks.argmin(axis=1)
+            rank = ranks[np.arange(len(rows)), at]
+            more = rank < len(self.pairs)
+            yield rows[~more], ids[~more]
+            rows, ids, ranks, at, rank = rows[more], ids[more], ranks[more], at[more], rank[more]
+            line, width = np.arange(len(rows)), ids.shape[1] - 1
+            ids[line, at] = self.merged[rank]
+            ids = ids[np.arange(width + 1) != at[:, None] + 1].reshape(len(rows), width)
+            ranks = ranks[np.arange(width) != at[:, None]].reshape(len(rows), width - 1)
+            for place, inside in ((at - 1, at > 0), (at, at < width - 1)):
+                row, place = line[inside], place[inside]
+                ranks[row, place] = self._rank(ids[row, place], ids[row, place + 1])
+        yield rows, ids
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        offsets = np.frombuffer(pieces.buffers()[1], np.int32)[:len(pieces) + 1].astype(np.int64)
+        data, sizes = np.frombuffer(pieces.buffers()[2] or b"", np.uint8), np.diff(offsets)
+        made = []
+        for size in np.unique(sizes[sizes <= self.LONG_PIECE]):
+            rows = np.flatnonzero(sizes == size)
+            made += [(rows[part], ids) for part, ids in self._merge(data[offsets[rows][:, None] + np.arange(size)])]
+        for row in np.flatnonzero(sizes > self.LONG_PIECE):
+            made.append((np.array([row]), np.array([self.tokenizer.encode(pieces[row].as_py(), add_special_tokens=False).ids])))
+        counts = np.zeros(len(pieces), np.int64)
+        for rows, ids in made:
+            counts[rows] = ids.shape[1]
+        starts, flat = np.cumsum(counts) - counts, np.zeros(counts.sum(), np.uint32)
+        for rows, ids in made:
+            flat[starts[rows][:, None] + np.arange(ids.shape[1])] = ids
+        return flat, counts
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in one array, and each word's number of ids."""
+        lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+        codes = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
+        codes = np.minimum(codes, 0xFFFF)  # U+FFFF stands for all characters beyond the tables
+        word = np.repeat(np.arange(len(words)), lengths)
+        hard = np.bincount(word[self.kind[codes] == self.HARD], minlength=len(words)) > 0
+        easy = ~hard[word]
+        codes, word = self.lower[codes[easy]], word[easy]
+        kind = self.kind[codes]
+        first = np.ones(len(codes), bool)
+        first[1:] = (word[1:] != word[:-1]) | (kind[1:] != kind[:-1]) | (kind[1:] == self.NUMBER)
+        first = np.flatnonzero(first)
+        ends = np.concatenate([[0], np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800))])
+        offsets = np.append(ends[first], ends[-1]).astype(np.int32)
+        text = codes.tobytes().decode("utf-32-le").encode()
+        pieces = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(text)).dictionary_encode()
+        ids, counts = self._encode_pieces(pieces.dictionary)
+        piece = pieces.indices.to_numpy()
+        easy_ids = ids[_ranges((np.cumsum(counts) - counts)[piece], counts[piece])]
+        total = np.bincount(word[first], counts[piece], minlength=len(words)).astype(np.int64)
+        if not hard.any():
+            return easy_ids, total
+        found = self.tokenizer.encode_batch(words.filter(pa.array(hard)).to_pylist(), add_special_tokens=False)
+        hard_ids, total[hard] = _joined([e.ids for e in found])
+        starts = np.zeros(len(words), np.int64)
+        starts[~hard] = np.cumsum(total[~hard]) - total[~hard]
+        starts[hard] = len(easy_ids) + np.cumsum(total[hard]) - total[hard]
+        return np.concatenate([easy_ids, hard_ids])[_ranges(starts, total)], total
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """Little-endian unsigned 32-bit ids of each text, then ``end_id``, as binary; NULL is an empty text."""
+        lists = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
+        words, ends = lists.flatten().dictionary_encode(), np.cumsum(pc.list_value_length(lists).to_numpy())
+        ids, counts = self._encode_words(words.dictionary)
+        ids, counts = np.append(ids, np.uint32(end_id)), np.append(counts, 1)
+        word = np.insert(words.indices.to_numpy(), ends, len(counts) - 1)
+        lengths = counts[word]
+        flat = ids[_ranges((np.cumsum(counts) - counts)[word], lengths)].astype("<u4")
+        closed = np.cumsum(lengths)[ends + np.arange(len(ends))]
+        offsets = np.concatenate([[0], 4 * closed]).astype(np.int64)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
-def tokenize(spark: SparkSession, text: str, tokenizer_file: str, end_id: int = 2) -> Column:
-    """Column of the text's ids as binary, 32 bits each, closed by ``end_id``; NULL text is empty."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 2, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, ids``: each text's ids as binary, 32 bits each, closed by ``end_id``; NULL text is empty."""
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    @F.pandas_udf("binary")
-    def udf(texts: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(definition.value)
         if key not in _tokenizers:
             _tokenizers[key] = WordTokenizer(definition.value)
-        rows = []
-        for start in range(0, len(texts), 500):
-            rows += _tokenizers[key].encode(list(texts.iloc[start:start + 500]), end_id)
-        return pd.Series(rows)
+        for batch in batches:
+            # Texts are encoded some megabytes at a time, which bounds memory.
+            read = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)) // BATCH_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(read)) + 1).tolist(), len(batch)]
+            for start, end in itertools.pairwise(cuts):
+                part = batch.slice(start, end - start)
+                ids = _tokenizers[key].encode(part["text"], end_id).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids], names=["doc_id", "ids"])
 
-    return udf(F.col(text))
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, ids binary")
 
 
 def _document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,8 +298,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS, end_
     repeated ids are kept as they are. An empty table gives no pieces.
     """
     spark = docs.sparkSession
-    tokens = stored(docs.select(F.col(id_column).cast("long").alias("doc_id"), tokenize(spark, text, tokenizer_file, end_id).alias("ids")),
-                    "tokens")
+    tokens = stored(tokenize(docs, tokenizer_file, end_id, id_column, text), "tokens")
     rows, mean_length = tokens.agg(F.count(F.lit(1)), F.avg(F.length("ids") / 4)).first()
     # One count for each term of the vocabulary.
     seen = (tokens.select("ids").mapInPandas(_document_frequency, "term long, n long")

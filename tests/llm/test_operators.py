@@ -8,9 +8,11 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from corpus import SCHEMA, rows
@@ -225,6 +227,17 @@ def test_packing_loses_no_token(docs, none, tokenizer_file):
     assert packing.pack(none, tokenizer_file).count() == 0
 
 
+def test_token_ids_equal_the_library(tokenizer_file):
+    tokenizer = packing.WordTokenizer(Path(tokenizer_file).read_text())
+    characters = [chr(i) for i in range(0x11000) if not 0xD800 <= i < 0xE000]
+    texts = [None, "", " \t", "Don't stop, it's 12:30 <|endoftext|> <|ENDOFTEXT|>!", "E\u0301te\u0301 \u0130x \u03a3\u03a3 \u1100\u1161", "a" * 500,
+             *characters, *[f"a{c}B1{c}{c}" for c in characters]]
+    expected = [np.array([*e.ids, 2], "<u4").tobytes() for e in
+                tokenizer.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert tokenizer.encode(pa.array(texts, pa.string()), 2).to_pylist() == expected
+    assert len(tokenizer.encode(pa.array([], pa.string()), 2)) == 0
+
+
 def test_all_terms_of_a_seed_count():
     rng = np.random.default_rng(6)
     documents = [rng.integers(0, 400, rng.integers(5, 300)).astype("<u4") for _ in range(50)]
