@@ -40,7 +40,11 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_token
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of all ranges, one range after the other."""
     ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    kind = np.int32 if max(total, starts.max(initial=0) + lengths.max(initial=0)) < 1 << 31 else np.int64
+    places = np.repeat((starts - ends + lengths).astype(kind), lengths)
+    places += np.arange(total, dtype=kind)
+    return places
 
 
 def _joined(parts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +80,8 @@ class WordTokenizer:
         pairs = np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges])
         self.order = np.argsort(pairs)
         self.pairs, self.merged = pairs[self.order], np.array([vocabulary[left + right] for left, right in merges])
+        # Ranks of two bytes, within a piece and at its end.
+        self.inner_ranks, self.final_ranks = (self._rank(self.inner[:, None], right) for right in (self.inner, self.final))
 
         special = {"'", *(token["content"][0] for token in parsed["added_tokens"])}
         self.kind, self.lower = np.full(1 << 16, self.HARD, np.uint8), np.arange(1 << 16, dtype=np.uint32)
@@ -98,7 +104,8 @@ class WordTokenizer:
         """Ids of pieces of equally many bytes, a row each, as (rows, their ids) by number of ids."""
         rows, ids = np.arange(len(data)), self.inner[data]
         ids[:, -1] = self.final[data[:, -1]]
-        ranks = self._rank(ids[:, :-1], ids[:, 1:])
+        ranks = self.inner_ranks[data[:, :-1], data[:, 1:]]
+        ranks[:, -1:] = self.final_ranks[data[:, -2:-1], data[:, -1:]]
         while ids.shape[1] > 1 and len(rows):
             at = ranks.argmin(axis=1)
             rank = ranks[np.arange(len(rows)), at]
@@ -134,9 +141,10 @@ class WordTokenizer:
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words in one array, and each word's number of ids."""
         lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
-        codes = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
+        text = bytes(words.buffers()[2] or b"")[:pc.sum(pc.binary_length(words)).as_py() or 0]
+        codes = np.frombuffer(text.decode().encode("utf-32-le"), "<u4")
         codes = np.minimum(codes, 0xFFFF)  # U+FFFF stands for all characters beyond the tables
-        word = np.repeat(np.arange(len(words)), lengths)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
         hard = np.bincount(word[self.kind[codes] == self.HARD], minlength=len(words)) > 0
         easy = ~hard[word]
         codes, word = self.lower[codes[easy]], word[easy]
@@ -199,16 +207,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 2, id_column: s
 
 
 def _document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts, seen = np.zeros(0, np.int64), np.zeros(0, bool)
+    counts, last = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch["ids"]:
             terms = np.frombuffer(ids, "<u4")
             if terms.max() >= len(counts):
                 counts = np.pad(counts, (0, int(terms.max()) + 1 - len(counts)))
-                seen = np.zeros(len(counts), bool)
-            seen[terms] = True
-            counts += seen
-            seen[terms] = False
+                last = np.zeros(len(counts), np.int64)
+            places = np.arange(len(terms))
+            last[terms] = places
+            counts[terms[last[terms] == places]] += 1  # a term counts where it occurs last
     used = np.flatnonzero(counts)
     yield pd.DataFrame({"term": used, "n": counts[used]})
 
