@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -311,7 +313,26 @@ def test_archive_derivatives(spark, tmp_path):
     assert text.content == "One bold word\nlink"
     for line in ("title: A & B", "outlink: http://made.up/a/c?d", "http-header-x-made: up", f"conversion: {text.record_id}"):
         assert line in fields.content.split("\r\n")
-    import gzip
     (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(response(p)) for p in ("a", "b")))
     read = warc.read_archives(spark, str(tmp_path)).orderBy("number").collect()
     assert [bytes(r.record) + b"\r\n\r\n" for r in read] == [response("a"), response("b")]
+
+
+def test_page_reading_is_linear_and_whole():
+    title, text, links = warc.read_page("a < b<!-- <a href=no> --><SCRIPT>x</script ><h1>T</h1><a title=x href = \"u\">v</a> &lt;p&gt;<style>rest")
+    assert (title, text, links) == (None, "a < b\nT\nv <p>rest", ["u"])
+    for opening in ("<script>", "<!--", "<a ", "<title", "<title>", "<"):
+        started = time.process_time()
+        warc.read_page(opening * 200_000)
+        assert time.process_time() - started < 10
+
+
+def test_encoded_bodies():
+    page, packed = "<p>made up</p>".encode(), zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    halves = gzip.compress(page[:5]) + gzip.compress(page[5:])
+    chunked = b"".join(b"%x;note\r\n%s\r\n" % (len(halves[i:i + 9]), halves[i:i + 9]) for i in range(0, len(halves), 9)) + b"0\r\n\r\n"
+    for body, headers in ((page, []), (halves, [("content-encoding", "gzip")]), (page, [("Content-Encoding", "gzip")]),
+                          (packed.compress(page) + packed.flush(), [("Content-Encoding", "deflate")]),
+                          (chunked, [("Transfer-Encoding", "chunked"), ("Content-Encoding", "gzip")])):
+        assert warc.decoded_body(body, headers) == (page.decode(), None)
+    assert warc.decoded_body(b"\x0b\x02\x80", [("Content-Encoding", "br")]) == ("", "br")
