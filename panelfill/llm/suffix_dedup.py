@@ -13,6 +13,7 @@ frequent core are taken apart, and their strings are dealt out by their own hash
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -220,8 +221,37 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
 
 
+def _equal_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the bytes from each ``a`` on are those from ``b`` on, compared some megabytes at a time."""
+    equal, block = np.ones(len(sizes), bool), np.cumsum(sizes) // 4_000_000
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
+    for start, end in itertools.pairwise(cuts if len(sizes) else []):
+        own = sizes[start:end]
+        differ = data[_ragged(a[start:end], own)] != data[_ragged(b[start:end], own)]
+        equal[start:end] = ~np.logical_or.reduceat(differ, np.cumsum(own) - own)
+    return equal
+
+
+def _false_followers(runs: np.ndarray, lead: np.ndarray, data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Of sorted runs, those that have the hashes of their group's first run but other bytes."""
+    other = np.flatnonzero(~lead)
+    first = np.maximum.accumulate(np.where(lead, np.arange(len(runs)), 0))[other]
+    strings = runs["strings"].astype(np.int64)
+    alike = strings[other] == strings[first]
+    alike[alike] = _equal_bytes(data, at[other[alike]], at[first[alike]], strings[other[alike]] + length - 1)
+    return other[~alike]
+
+
+def _whole_hashes(text: HashedText, first: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    return text.hashes(first, count + length - 1) + count.astype(np.uint64) * np.uint64(BASE)
+
+
 def _candidates(length: int, parts: int):
-    """Records of the runs whose core is repeated; of equal runs in a chunk, the first has the text."""
+    """The runs whose core is repeated, with their text.
+
+    Of runs with the same bytes in a chunk, only the first is sent on. The later ones are cut in any case: they
+    go without text to a part chosen by their chunk, so that no frequent string fills one part.
+    """
 
     def run(key: tuple, rows: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
         if not len(repeated) or not len(rows):
@@ -237,17 +267,22 @@ def _candidates(length: int, parts: int):
         count = np.append(count[~often], np.ones(len(single), np.int64))
         runs = np.zeros(len(first), RUN)
         runs["core"], runs["at"], runs["strings"], runs["chunk"] = cores, first, count, key[0]
-        runs["whole"] = text.hashes(first, count + length - 1) + count.astype(np.uint64) * np.uint64(BASE)
+        runs["whole"] = _whole_hashes(text, first, count, length)
         # Strings taken apart are merged within the chunk only; those of different chunks are compared byte by byte.
         runs["whole"][len(first) - len(single):] += np.uint64(int(key[0]) * BASE % (1 << 64))
         ids = chunk.rows["id"].astype("Int64").fillna(NO_ID).to_numpy(np.int64)
         runs["id"] = ids[np.searchsorted(chunk.firsts, first, side="right") - 1]
-        runs = runs[np.lexsort((runs["at"], runs["id"], runs["whole"], runs["core"]))]
-        leads = _leads(runs)
-        result = []
+        while True:
+            runs = runs[np.lexsort((runs["at"], runs["id"], runs["whole"], runs["core"]))]
+            leads = _leads(runs)
+            false = _false_followers(runs, leads, chunk.data, runs["at"], length)
+            if not len(false):
+                break
+            runs["whole"][false] += (runs["at"][false] + 1).astype(np.uint64) * np.uint64(BASE)
+        later, runs = runs[~leads], runs[leads]
+        result = [(parts + key[0] % parts, later.tobytes(), None)] if len(later) else []
         for part, own in _by_part(runs["core"], parts):
-            shown = own[leads[own]]
-            at = _ragged(runs["at"][shown], runs["strings"][shown] + length - 1)
+            at = _ragged(runs["at"][own], runs["strings"][own] + length - 1)
             result.append((part, runs[own].tobytes(), chunk.data[at].tobytes()))
         return pd.DataFrame(result, columns=["part", "runs", "text"])
 
@@ -262,18 +297,18 @@ def _leads(runs: np.ndarray) -> np.ndarray:
 
 
 def _find_repeats(length: int):
-    """Which strings occur earlier: runs equal to an earlier run as a whole, others string by string."""
+    """Which strings occur earlier: runs with the bytes of an earlier run as a whole, others string by string."""
 
     def run(sent: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(r, RUN) for r in sent["runs"]]
-        runs, has_text = np.concatenate(parts), np.concatenate([_leads(p) for p in parts])
-        sizes = np.where(has_text, runs["strings"] + length - 1, 0)
-        texts, offsets = np.frombuffer(b"".join(sent["text"]), np.uint8), np.cumsum(sizes) - sizes
+        later = sent["text"].isna()
+        cut, runs = (np.frombuffer(b"".join(sent["runs"][own]), RUN) for own in (later, ~later))
+        sizes = runs["strings"].astype(np.int64) + length - 1
+        texts, offsets = np.frombuffer(b"".join(sent["text"][~later]), np.uint8), np.cumsum(sizes) - sizes
         order = np.lexsort((runs["at"], runs["chunk"], runs["id"], runs["whole"], runs["core"]))
         runs, offsets = runs[order], offsets[order]
-        # The first of equal runs is also the first in its chunk, so it has the text.
         lead = _leads(runs)
-        cuts = [(runs[~lead]["chunk"], runs[~lead]["at"], runs[~lead]["strings"].astype(np.int64))]
+        lead[_false_followers(runs, lead, texts, offsets, length)] = True
+        cuts = [(r["chunk"], r["at"], r["strings"].astype(np.int64)) for r in (cut, runs[~lead])]
         runs, offsets = runs[lead], offsets[lead]
         alike = np.zeros(len(runs) + 1, bool)
         alike[1:-1] = runs["core"][1:] == runs["core"][:-1]

@@ -6,6 +6,7 @@ import gzip
 import hashlib
 import math
 import os
+import random
 import re
 import time
 import zlib
@@ -140,6 +141,28 @@ def test_strings_around_a_frequent_passage_are_dealt_out(docs, spark):
     assert len(sent) == 50 and max(map(len, sent["runs"])) < sum(map(len, sent["runs"])) / 10
 
 
+def test_runs_with_equal_hashes_are_told_apart_by_their_bytes(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_whole_hashes", lambda text, first, count, length: np.zeros(len(first), np.uint64))
+    rng = random.Random(8)  # made-up texts around one passage, some of them copies
+    own, passage = (lambda: "".join(rng.choices("abcdef", k=45))), "".join(rng.choices("ghijkl", k=60))
+    texts = [f"{own()}{passage}{own()}" for _ in range(20)]
+    texts += texts[:5] + [t[20:] for t in texts[5:9]] + texts[:3]
+    seen, kept = set(), []
+    for text in texts:
+        gone = set()
+        for i in range(len(text) - 99):
+            gone |= set(range(i, i + 100)) if text[i:i + 100] in seen else set()
+            seen.add(text[i:i + 100])
+        kept.append("".join(c for i, c in enumerate(text) if i not in gone).encode())
+    rows = pd.DataFrame({"row": range(len(texts)), "id": range(len(texts)), "text": texts})
+    chunks, parts = {0: rows[:12], 1: rows[12:]}, 4
+    cores = np.unique(suffix_dedup.Chunk(rows, 100).runs()[3]).tobytes()
+    sent = pd.concat([suffix_dedup._candidates(100, parts)((k,), c, pd.DataFrame({"cores": [cores], "frequent": [b""]})) for k, c in chunks.items()])
+    cuts = pd.concat([suffix_dedup._find_repeats(100)(group) for _, group in sent.groupby("part")])
+    found = [suffix_dedup._cut(100)(c, cuts[cuts["chunk"] == k]) for k, c in chunks.items()]
+    assert pd.concat(found)["kept"].tolist() == kept
+
+
 def test_suffixes_sort_as_bytes_do():
     rng = np.random.default_rng(5)
     data = rng.integers(97, 99, 3_000).astype(np.uint8)
