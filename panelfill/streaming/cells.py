@@ -1,37 +1,40 @@
 """Streaming ingest of deliveries into a current-cells table, with conflicts quarantined.
 
-The stream is aggregated per row_id in Spark's state store: the largest (latest load time, row)
-and the smallest (latest load time, row) seen so far, and the set of distinct rows. A row_id is
-current when both agree, so the result depends only on which rows arrived, not on their order,
-batching or repeats: an earlier version never replaces a later one, however late it is read.
-
-Each micro-batch emits the new state of the row_ids it touched (update mode). ``foreachBatch``
-appends them to a cell log partitioned by batch id and series bucket. Each write is a separate
-attempt folder that counts once complete, and readers take one committed attempt per batch, so a
-batch replayed after a restart is never counted twice and nothing is overwritten; a reader
-interested in a few series reads only their buckets. The current
-table is the latest log entry per row_id; conflicting row_ids sit in it flagged, which is the
-quarantine, until a later version arrives.
+The stream itself keeps no state. Each micro-batch is reduced to one entry per row_id: the row of
+the latest load time, and load time and digest of every distinct row. These entries are merged with
+those the cell log already holds for the same row_ids. Merging takes maxima and unions, so the result
+depends only on which rows arrived, not on their order, batching or repeats: an earlier version never
+replaces a later one, however late it is read. A row_id is current when it has one digest at its
+latest load time.
+
+``foreachBatch`` appends the merged entries to the cell log, partitioned by batch id and series
+bucket. Each write is a separate attempt folder that counts once complete, and readers take one
+committed attempt per batch, so a batch replayed after a restart is never counted twice and nothing
+is overwritten; a reader interested in a few series reads only their buckets. The current table is
+the latest log entry per row_id; conflicting row_ids sit in it flagged, which is the quarantine,
+until a later version arrives. What was seen lies in files alone, so the executors' memory doesn't
+grow with the number of cells.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfill.functions.columns import timestamp_micros
+from panelfill.functions.columns import row_digest
 from panelfill.sources.cells import normalise_measures
 from panelfill.sources.sinks import SERIES_BUCKET, series_bucket
 from panelfill.sources.tables import OBSERVED_SCHEMA
-from panelfill.spec import DEFAULT, PanelSpec
+from panelfill.spec import DEFAULT, PanelSpec, whole
 
 BATCH = "batch_id"
 CELL_LOG = "cell_log"
 TIME = "loaded_at"
+SEEN = "seen"  # load time and digest of each distinct row of a cell
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -45,22 +48,20 @@ def delivery_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parq
     return reader.parquet(source_dir)
 
 
-def cell_state(deliveries: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
-    """Streaming aggregation per row_id: latest rows (largest and smallest) and distinct versions."""
+def _entries(deliveries: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Each delivered row as a log entry of its own."""
     obs = normalise_measures(deliveries, spec)
-    row = F.struct(*[F.col(c) for c in obs.columns if c not in (spec.key, TIME)])
-    full = F.struct(*[F.col(c) for c in obs.columns if c != spec.key])
-    return obs.groupBy(spec.key).agg(
-        F.max(F.struct(F.col(TIME).alias("t"), row.alias("v"))).alias("hi"),
-        F.min(F.struct((-timestamp_micros(TIME)).alias("t"), row.alias("v"))).alias("lo"),
-        F.size(F.collect_set(full)).cast("long").alias("versions"))
+    row = row_digest([c for c in obs.columns if c != spec.key])
+    return obs.withColumn(SEEN, F.array(F.struct(F.col(TIME).alias("t"), row.alias("row")))).withColumn("conflict", F.lit(False))
 
 
-def state_rows(state: DataFrame, value_columns: list[str], spec: PanelSpec = DEFAULT) -> DataFrame:
-    """Flattens aggregated state into log rows: key, values, load time, versions, ``conflict``."""
-    return state.select(
-        spec.key, *[F.col(f"hi.v.{c}").alias(c) for c in value_columns], F.col("hi.t").alias(TIME),
-        "versions", (~F.col("hi.v").eqNullSafe(F.col("lo.v"))).alias("conflict"))
+def merge_entries(entries: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
+    """One entry per row_id: a row of its latest load time, all distinct rows seen, and ``conflict``."""
+    latest_first = Window.partitionBy(spec.key).orderBy(F.col(TIME).desc())
+    seen = F.array_distinct(F.flatten(F.collect_set(SEEN).over(whole(latest_first))))
+    merged = entries.withColumns({"_place": F.row_number().over(latest_first), SEEN: seen}).where("_place = 1").drop("_place")
+    at_last = F.filter(SEEN, lambda s: s["t"] == F.col(TIME))
+    return merged.withColumn("conflict", F.size(at_last) > 1)
 
 
 ATTEMPT = "attempt"
@@ -72,8 +73,8 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, spec: PanelSpec | None = None) -> None:
-    """Appends one micro-batch's rows to a log as a new attempt of partition ``batch_id``.
+def write_batch(df: DataFrame, path: str, batch_id: int, spec: PanelSpec | None = None) -> str:
+    """Appends one micro-batch's rows to a log as a new attempt of partition ``batch_id``; returns its folder.
 
     Every attempt goes to its own folder and counts once its ``_SUCCESS`` marker exists; a batch
     replayed after a restart writes another attempt with the same rows, and readers take one
@@ -82,9 +83,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, spec: PanelSpec | None
     """
     target = f"{path}/{BATCH}={int(batch_id)}/{ATTEMPT}=a{uuid.uuid4().hex}"
     out = df.drop(BATCH)
-    writer = out.withColumn(SERIES_BUCKET, series_bucket(spec)).write.partitionBy(SERIES_BUCKET) \
-        if spec is not None else out.write
+    if spec is None:
+        writer = out.write
+    else:  # without gathering the buckets first, every task would write a file for each of them
+        writer = out.withColumn(SERIES_BUCKET, series_bucket(spec)).hint("rebalance", SERIES_BUCKET).write.partitionBy(SERIES_BUCKET)
     writer.mode("errorifexists").parquet(target)
+    return target
 
 
 def committed_attempts(spark: SparkSession, path: str, after: int | None = None) -> list[str]:
@@ -127,8 +131,8 @@ def _newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     return max(done) if done else None
 
 
-def _log_rows(spark: SparkSession, path: str, buckets: list[int] | None, schema: T.StructType | None = None) -> DataFrame:
-    """Committed log entries newer than the newest snapshot, plus that snapshot at its batch id.
+def _log_parts(spark: SparkSession, path: str, buckets: list[int] | None, schema: T.StructType | None = None) -> tuple[DataFrame, int]:
+    """Committed log entries newer than the newest snapshot, plus that snapshot at its batch id; and how many batches these are.
 
     A log partitioned by series bucket has no file that would tell the columns while it holds no rows:
     they come from ``schema`` or from the empty table beside the log.
@@ -154,7 +158,7 @@ def _log_rows(spark: SparkSession, path: str, buckets: list[int] | None, schema:
         out = out.unionByName(p)
     if buckets is not None:
         out = out.where(F.col(SERIES_BUCKET).isin(buckets))
-    return out.drop(SERIES_BUCKET) if SERIES_BUCKET in out.columns else out
+    return out.drop(SERIES_BUCKET) if SERIES_BUCKET in out.columns else out, len(attempts) + (snap is not None)
 
 
 def compact_log(spark: SparkSession, path: str, keys: list[str], spec: PanelSpec | None = None) -> int:
@@ -165,7 +169,7 @@ def compact_log(spark: SparkSession, path: str, keys: list[str], spec: PanelSpec
     Returns that batch id, or -1 if the log holds no rows, in which case nothing is written.
     """
     # Only finished batches count: one that broke off is written again under its own id.
-    upto = _log_rows(spark, path, None).agg(F.max(BATCH)).first()[0]
+    upto = _log_parts(spark, path, None)[0].agg(F.max(BATCH)).first()[0]
     if upto is None:
         return -1
     latest = read_latest(spark, path, keys)
@@ -176,34 +180,38 @@ def compact_log(spark: SparkSession, path: str, keys: list[str], spec: PanelSpec
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], buckets: list[int] | None = None,
-                schema: T.StructType | None = None) -> DataFrame:
+                schema: T.StructType | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """The entry of the highest batch id per key of a batch-partitioned log.
 
-    ``buckets`` restricts the read to those series-bucket folders of a bucketed log. Batches
-    older than the newest snapshot (see ``compact_log``) are not read. ``schema`` is for logs that
-    may hold no rows yet.
+    ``buckets`` restricts the read to those series-bucket folders of a bucketed log, ``columns`` to
+    those besides the keys. Batches older than the newest snapshot (see ``compact_log``) are not read.
+    ``schema`` is for logs that may hold no rows yet. A batch holds a key once.
     """
-    log = _log_rows(spark, path, buckets, schema)
-    rest = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_l"))
+    log, batches = _log_parts(spark, path, buckets, schema)
+    rest = [c for c in log.columns if c not in keys and c != BATCH and (columns is None or c in columns)]
+    if batches == 1:
+        return log.select(*keys, *rest)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), BATCH).alias("_l"))
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in rest])
 
 
 def read_current_cells(spark: SparkSession, out_dir: str, spec: PanelSpec = DEFAULT,
-                       buckets: list[int] | None = None) -> DataFrame:
+                       buckets: list[int] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Current cells: one row per row_id whose latest load time holds a single distinct row.
 
     A cell keeps its series, so its versions all sit in one series bucket; ``buckets`` reads
-    only those folders.
+    only those folders. ``columns`` names those wanted besides the key.
     """
-    cells = read_latest(spark, f"{out_dir}/{CELL_LOG}", [spec.key], buckets)
-    return cells.where(~F.col("conflict")).drop("conflict")
+    wanted = None if columns is None else [*columns, "conflict"]
+    cells = read_latest(spark, f"{out_dir}/{CELL_LOG}", [spec.key], buckets, columns=wanted)
+    cells = cells.where(~F.col("conflict")).drop("conflict")
+    return cells.withColumn("versions", F.size(SEEN).cast("long")).drop(SEEN) if columns is None else cells
 
 
 def read_quarantine(spark: SparkSession, out_dir: str, spec: PanelSpec = DEFAULT) -> DataFrame:
     """Row_ids whose latest load time holds conflicting rows, with that time and their versions."""
     cells = read_latest(spark, f"{out_dir}/{CELL_LOG}", [spec.key])
-    return cells.where(F.col("conflict")).select(spec.key, TIME, "versions")
+    return cells.where(F.col("conflict")).select(spec.key, TIME, F.size(SEEN).cast("long").alias("versions"))
 
 
 def run_ingest(spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -214,21 +222,20 @@ def run_ingest(spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpo
     ``handlers`` run inside each micro-batch after the cell log is written, with the batch's
     changed cells and the batch id; they must be idempotent per batch id as well.
     """
-    value_columns = [c for c in deliveries.columns if c not in (spec.key, TIME)]
     log_path = f"{out_dir}/{CELL_LOG}"
-    columns = state_rows(cell_state(deliveries, spec), value_columns, spec).schema
+    columns = merge_entries(_entries(deliveries, spec), spec).schema
     spark.createDataFrame([], columns).write.mode("ignore").parquet(f"{log_path}{SCHEMA}")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = state_rows(batch, value_columns, spec).persist()
-        try:
-            write_batch(changed, log_path, batch_id, spec)
-            for handle in handlers:
-                handle(changed, batch_id)
-        finally:
-            changed.unpersist()
-
-    writer = (cell_state(deliveries, spec).writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint_dir))
+        entries = _entries(batch, spec)
+        if committed_attempts(spark, log_path):
+            earlier = read_latest(batch.sparkSession, log_path, [spec.key])
+            entries = entries.unionByName(earlier.join(batch.select(spec.key), spec.key, "left_semi"))
+        written = write_batch(merge_entries(entries, spec), log_path, batch_id, spec)
+        changed = spark.read.schema(columns).parquet(written)
+        for handle in handlers:
+            handle(changed, batch_id)
+
+    writer = deliveries.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()

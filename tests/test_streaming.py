@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
+from panelfill.functions.columns import row_digest
 from panelfill.plans import panel_jobs, profile_jobs, stream_jobs
 from panelfill.sources.cells import current_cells
 from panelfill.sources.tables import read_missing, read_observed
@@ -134,3 +135,17 @@ def test_an_empty_delivery_gives_empty_results(spark, small_dir):
     assert stream_jobs.stream_monthly_rollup(spark, source, f"{out}/months").count() == 0
     features = stream_jobs.incremental_neighbour_features(spark, source, f"{out}/features")
     assert features.count() == read_missing(spark, small_dir).select("row_id").distinct().count()
+
+
+def test_the_stream_keeps_no_cells_in_memory(spark, small_dir):
+    """What was seen lies in the cell log; state kept by the stream would grow with the number of cells."""
+    out = tempfile.mkdtemp(prefix="panelfill-stateless-")
+    query = run_ingest(spark, delivery_stream(spark, small_dir, "observed_months.parquet"), out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
+def test_rows_that_differ_in_where_a_gap_lies_are_told_apart(spark):
+    rows = spark.createDataFrame([(1, 1, None), (2, None, 1), (3, 1, None)], "id int, a int, b int")
+    one, other, again = (r.d for r in rows.select("id", row_digest(["a", "b"]).alias("d")).orderBy("id").collect())
+    assert one == again != other
