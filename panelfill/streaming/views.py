@@ -89,7 +89,7 @@ def neighbour_handler(spark: SparkSession, out_dir: str, missing: DataFrame, spe
     def handle(changed: DataFrame, batch_id: int) -> None:
         touched = changed.select(*series).distinct()
         buckets = touched_buckets(changed, spec)
-        cells = read_current_cells(spark, out_dir, spec, buckets).join(touched, series, "left_semi")
+        cells = read_current_cells(spark, out_dir, spec, buckets, spec.attributes).join(touched, series, "left_semi")
         open_cells = missing.join(touched, series, "left_semi")
         fresh = neighbour_features(assemble_panel(_train_rows(cells, spec), open_cells, spec), spec)
         fresh = fresh.withColumn("deleted", F.lit(False))
