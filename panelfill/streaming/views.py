@@ -44,7 +44,8 @@ def rollup_handler(spark: SparkSession, out_dir: str):
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         groups = changed.select("period", "service").distinct()
-        current = read_current_cells(spark, out_dir).join(F.broadcast(groups), ["period", "service"], "left_semi")
+        cells = read_current_cells(spark, out_dir, columns=["period", "service", "region", "cases", "unit_cost"])
+        current = cells.join(F.broadcast(groups), ["period", "service"], "left_semi")
         fresh = rollup_of(current).withColumn("deleted", F.lit(False))
         gone = groups.join(fresh, ["period", "service"], "left_anti").select(
             "period", "service", *[F.lit(None).cast(t).alias(c) for c, t in
