@@ -42,9 +42,9 @@ def two_sided_mean(panel: DataFrame, measures: Sequence[str] | None = None, spec
     NULL when either side is unknown (a series with no known value, or with one known value on
     its first or last row). With ``one_sided`` such a row takes the side that is known instead.
     """
-    out = panel
-    for m in _measures(measures, spec):
-        out = with_edge_filled_neighbours(out, m, spec, prev_name=f"_p_{m}", next_name=f"_n_{m}")
+    ms = _measures(measures, spec)
+    out = with_edge_filled_neighbours(panel, ms, spec, prev_name="_p_{c}", next_name="_n_{c}")
+    for m in ms:
         mean = (F.col(f"_p_{m}") + F.col(f"_n_{m}")) / 2
         if one_sided:
             mean = F.coalesce(mean, F.col(f"_p_{m}"), F.col(f"_n_{m}"))
@@ -61,14 +61,11 @@ def previous_value(panel: DataFrame, measures: Sequence[str] | None = None, spec
     purpose to match the validation runs this baseline is compared with. With ``leak_free`` the
     start is not filled: rows with no earlier known value get NULL.
     """
-    out = panel
-    for m in _measures(measures, spec):
-        if leak_free:
-            out = out.withColumn(predict_name(m), prev_observed(m, spec))
-            continue
-        out = with_edge_filled_neighbours(out, m, spec, prev_name=predict_name(m), next_name=f"_n_{m}")
-        out = out.drop(f"_n_{m}")
-    return out
+    ms = _measures(measures, spec)
+    if leak_free:
+        return panel.withColumns({predict_name(m): prev_observed(m, spec) for m in ms})
+    out = with_edge_filled_neighbours(panel, ms, spec, prev_name="_p_{c}", next_name="_n_{c}")
+    return out.withColumns({predict_name(m): F.col(f"_p_{m}") for m in ms}).drop(*[f"_{side}_{m}" for m in ms for side in "pn"])
 
 
 def next_value(panel: DataFrame, measures: Sequence[str] | None = None, spec: PanelSpec = DEFAULT,

@@ -54,13 +54,14 @@ def imputation_backtest(spark: SparkSession, base_dir: str, share: float = 0.1,
     masked = p.withColumn("_hidden", hidden).withColumns(
         {f"_true_{m}": F.col(m) for m in spec.measures}).withColumns(
         {m: F.when(~F.col("_hidden"), F.col(m)) for m in spec.measures})
+    # What looks back comes first, so that the rows are sorted once in each direction.
+    masked = masked.withColumns({f"adjacent_{m}": mean_of_pair(lag(m, 1, spec), lead(m, 1, spec)) for m in spec.measures})
+    masked = with_edge_filled_neighbours(masked, spec.measures, spec, prev_name="_p_{c}", next_name="_n_{c}")
     new = {}
     for m in spec.measures:
-        masked = with_edge_filled_neighbours(masked, m, spec, prev_name=f"_p_{m}", next_name=f"_n_{m}")
         new[f"two_sided_{m}"] = (F.col(f"_p_{m}") + F.col(f"_n_{m}")) / 2
         new[f"previous_{m}"] = F.col(f"_p_{m}")
         new[f"next_{m}"] = F.coalesce(next_observed(m, spec), F.lit(1.0))
-        new[f"adjacent_{m}"] = mean_of_pair(lag(m, 1, spec), lead(m, 1, spec))
     filled = masked.withColumns(new).withColumns(
         {f"blend_{m}": (F.col(f"previous_{m}") + F.col(f"next_{m}")) / 2 for m in spec.measures})
     scored_rows = filled.where("_hidden")

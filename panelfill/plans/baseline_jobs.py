@@ -75,10 +75,9 @@ def override_period(spark: SparkSession, base_dir: str, month: dt.date = ANOMALO
 
 def with_naive_baselines(p: DataFrame, spec: PanelSpec = DEFAULT, month: dt.date = ANOMALOUS_MONTH) -> DataFrame:
     """Adds ``<baseline>_<measure>`` for the previous, previous_override, next and blend baselines."""
-    out = p
+    out = with_edge_filled_neighbours(p, spec.measures, spec, prev_name="previous_{c}", next_name="_n_{c}").drop(*[f"_n_{m}" for m in spec.measures])
+    out = out.withColumns({f"next_{m}": F.coalesce(next_observed(m, spec), F.lit(1.0)) for m in spec.measures})
     for m in spec.measures:
-        out = with_edge_filled_neighbours(out, m, spec, prev_name=f"previous_{m}", next_name=f"_n_{m}").drop(f"_n_{m}")
-        out = out.withColumn(f"next_{m}", F.coalesce(next_observed(m, spec), F.lit(1.0)))
         out = out.withColumn(f"blend_{m}", (F.col(f"previous_{m}") + F.col(f"next_{m}")) / 2)
         out = out.withColumn(f"previous_override_{m}", F.col(f"previous_{m}"))
     first = spec.measures[0]
