@@ -116,13 +116,12 @@ def _adjacent_variants(p: DataFrame, spec: PanelSpec = DEFAULT) -> DataFrame:
 
     ``all_rows`` takes the previous and next panel rows; ``train_only`` the previous and next
     Train rows, found in the same window pass (no second window over a filtered copy, no join).
+    What looks back comes first, so that the rows are sorted once in each direction.
     """
-    out = p
-    for m in spec.measures:
-        out = out.withColumns({f"all_rows_{m}": B.mean_of_pair(B.lag(m, 1, spec), B.lead(m, 1, spec)),
-                               f"train_only_{m}": B.mean_of_pair(B.prev_in_split(m, TRAIN, spec),
-                                                                 B.next_in_split(m, TRAIN, spec))})
-    return only_train(out, spec)
+    back = {f"all_rows_{m}": B.mean_of_pair(B.lag(m, 1, spec), B.lead(m, 1, spec)) for m in spec.measures}
+    back |= {f"_prev_{m}": B.prev_in_split(m, TRAIN, spec) for m in spec.measures}
+    out = p.withColumns(back).withColumns({f"_next_{m}": B.next_in_split(m, TRAIN, spec) for m in spec.measures})
+    return only_train(out.withColumns({f"train_only_{m}": B.mean_of_pair(F.col(f"_prev_{m}"), F.col(f"_next_{m}")) for m in spec.measures}), spec)
 
 
 def baseline_adjacent_scores(spark: SparkSession, base_dir: str) -> DataFrame:
