@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from panelfill.plans import panel_jobs
+import re
+
+import pytest
+
+from panelfill.plans import backtest_jobs, baseline_jobs, panel_jobs, prediction_jobs
 
 
 def _plan(df) -> str:
@@ -25,3 +29,11 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(panel_jobs.date_features(spark, small_dir))
     missing_scan = [line for line in plan.splitlines() if "missing_months" in line and "FileScan" in line]
     assert missing_scan and all("members" not in line for line in missing_scan), missing_scan
+
+
+@pytest.mark.parametrize("job, most", [
+    (backtest_jobs.imputation_backtest, 2), (baseline_jobs.baseline_adjacent_scores, 2), (baseline_jobs.baseline_scores, 2),
+    (baseline_jobs.baseline_previous, 1), (prediction_jobs.compare_predictions, 2)])
+def test_windows_share_one_sort_in_each_direction(spark, small_dir, job, most):
+    """Every sort holds a task's rows in memory. The two that merge the deliveries run in tasks of their own."""
+    assert len(re.findall(r"[ -]Sort \[", _plan(job(spark, small_dir)))) <= most + 2
