@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelfill.functions.columns import mean_of_pair, month_index, seeded_uniform
 from panelfill.operators.metrics import long_pairs, score
 from panelfill.operators.windows import lag, lead, next_observed, with_edge_filled_neighbours
-from panelfill.plans.common import panel
+from panelfill.plans.common import measured_panel
 from panelfill.spec import DEFAULT, TEST, TRAIN, PanelSpec
 
 
@@ -25,7 +25,7 @@ def series_gap_profile(spark: SparkSession, base_dir: str, spec: PanelSpec = DEF
     its length is the number of months without a row. ``months_absent`` counts every month of
     the span without a row.
     """
-    p = panel(spark, base_dir).select(spec.key, *spec.series, spec.period, spec.split)
+    p = measured_panel(spark, base_dir).select(spec.key, *spec.series, spec.period, spec.split)
     step = p.withColumn("_gap", (month_index(spec.period) - month_index(lag(spec.period, 1, spec)) - 1))
     agg = step.groupBy(*spec.series).agg(
         F.min(spec.period).alias("first_period"), F.max(spec.period).alias("last_period"),
@@ -49,7 +49,7 @@ def imputation_backtest(spark: SparkSession, base_dir: str, share: float = 0.1,
     remaining known cells of their series. The choice of cells is a hash of seed and key, so it
     does not depend on partitioning. One row per imputer and measure.
     """
-    p = panel(spark, base_dir).select(spec.key, *spec.series, spec.period, spec.split, *spec.measures)
+    p = measured_panel(spark, base_dir).select(spec.key, *spec.series, spec.period, spec.split, *spec.measures)
     hidden = (F.col(spec.split) == TRAIN) & (seeded_uniform(seed, spec.key, salt="backtest") < share)
     masked = p.withColumn("_hidden", hidden).withColumns(
         {f"_true_{m}": F.col(m) for m in spec.measures}).withColumns(

@@ -16,7 +16,7 @@ from panelfill.operators import baselines as B
 from panelfill.operators.folds import assign_folds
 from panelfill.operators.metrics import long_pairs, score
 from panelfill.operators.windows import next_observed, with_edge_filled_neighbours
-from panelfill.plans.common import only_test, only_train, panel, train
+from panelfill.plans.common import measured_panel, only_test, only_train, train
 from panelfill.spec import DEFAULT, TRAIN, PanelSpec
 
 KEY_COLUMNS = ["row_id", "region", "service", "period", "split"]
@@ -26,7 +26,7 @@ MEASURE_PREDICTIONS = {"cases": "predict_case", "unit_cost": "predict_unit_cost"
 
 
 def _panel_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    return panel(spark, base_dir).select(*KEY_COLUMNS, "cases", "unit_cost")
+    return measured_panel(spark, base_dir).select(*KEY_COLUMNS, "cases", "unit_cost")
 
 
 def baseline_previous(spark: SparkSession, base_dir: str) -> DataFrame:

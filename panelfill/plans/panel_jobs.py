@@ -24,7 +24,7 @@ from panelfill.operators.windows import (
     prev_observed,
     with_offsets,
 )
-from panelfill.plans.common import only_test, panel
+from panelfill.plans.common import measured_panel, only_test, panel
 from panelfill.sources.cells import build_panel
 from panelfill.sources.sinks import read_panel, scratch_path, write_panel
 from panelfill.sources.tables import OBSERVED_SCHEMA, read_csv, read_missing, read_observed
@@ -45,19 +45,19 @@ def load_panel(spark: SparkSession, base_dir: str, path: str | None = None) -> D
 
 def impute_unit_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production cost prediction: each Test cell's mean of its nearest known unit costs."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "unit_cost", "split")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "unit_cost", "split")
     return only_test(two_sided_mean(p, ["unit_cost"])).select("row_id", "predict_unit_cost")
 
 
 def date_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Series identifier, calendar month and year of every panel row."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period")
     return with_date_features(p).select("row_id", "series_id", "month", "year")
 
 
 def panel_head(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` panel rows by region, service and period, ranked from 1."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "split")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "split")
     top = p.orderBy("region", "service", "period", "row_id").limit(n)
     # A window over the n kept rows only; the top-n itself is a distributed partial sort.
     rank = F.row_number().over(Window.orderBy("region", "service", "period", "row_id"))
@@ -66,13 +66,13 @@ def panel_head(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 def sibling_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """The other service's cases and unit cost for the same region and month, on every row."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost", "split")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost", "split")
     return with_sibling_values(p).select("row_id", "cases_sib", "unit_cost_sib")
 
 
 def lag_lead(spark: SparkSession, base_dir: str) -> DataFrame:
     """Previous and next row's members, cases and unit cost within each series."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases", "unit_cost")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases", "unit_cost")
     cols = ["members", "cases", "unit_cost"]
     out = p.withColumns({**{f"{c}_prev_row": lag(c) for c in cols}, **{f"{c}_next_row": lead(c) for c in cols}})
     return out.select("row_id", *[f"{c}_{d}_row" for c in cols for d in ("prev", "next")])
@@ -80,7 +80,7 @@ def lag_lead(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def multi_offset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cases and members 1, 2, 3 and 6 rows back and ahead, over Train and Test rows together."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases")
     out = with_offsets(p, ["cases", "members"], [1, 2, 3, 6])
     names = [f"{c}_{d}{k}" for c in ("cases", "members") for k in (1, 2, 3, 6) for d in ("lag", "lead")]
     return out.select("row_id", *names)
@@ -88,19 +88,19 @@ def multi_offset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each series' last known cases and unit cost carried forward, without limit."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost")
     return p.select("row_id", ffill("cases").alias("cases_ffill"), ffill("unit_cost").alias("unit_cost_ffill"))
 
 
 def backward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each series' next known cases and unit cost carried backward, without limit."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost")
     return p.select("row_id", bfill("cases").alias("cases_bfill"), bfill("unit_cost").alias("unit_cost_bfill"))
 
 
 def prev_observed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest known cases and unit cost strictly before each row, and the months back."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost")
     return p.select("row_id", prev_observed("cases").alias("cases_prev"),
                     prev_observed("unit_cost").alias("unit_cost_prev"),
                     prev_age("cases").alias("cases_prev_age"))
@@ -108,7 +108,7 @@ def prev_observed_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def next_observed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nearest known cases and unit cost strictly after each row, and the months ahead."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost")
     return p.select("row_id", next_observed("cases").alias("cases_next"),
                     next_observed("unit_cost").alias("unit_cost_next"),
                     next_age("cases").alias("cases_next_age"))
@@ -116,7 +116,7 @@ def next_observed_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def observation_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sibling series' latest known cases and unit cost, and months since the cases were seen."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost", "split")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "cases", "unit_cost", "split")
     return with_observation_age(with_sibling_values(p)).select("row_id", "cases_sib", "unit_cost_sib",
                                                                "cases_sib_age")
 
@@ -128,7 +128,7 @@ def panel_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 2021) -> DataFrame:
     """Fold 0 to k-1 of every panel row, balanced within each series and overall."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period")
     return assign_folds(p, k=k, seed=seed).select("row_id", "fold")
 
 

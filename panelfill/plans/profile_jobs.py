@@ -18,7 +18,7 @@ from panelfill.operators.quantiles import describe, exact_percentiles
 from panelfill.operators.reshape import pivot_services as pivot
 from panelfill.operators.reshape import wide_rows, with_region_offsets
 from panelfill.operators.windows import with_offsets
-from panelfill.plans.common import only_test, panel, train
+from panelfill.plans.common import measured_panel, only_test, panel, train
 from panelfill.sources.predictions import run_predictions
 from panelfill.sources.tables import read_predictions
 from panelfill.spec import COUNT_COLUMNS, DEFAULT, TEST, TRAIN, upto
@@ -74,7 +74,7 @@ def series_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pair_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region-months whose rows do not pair up two by two on equal members."""
-    p = panel(spark, base_dir).select("region", "period", "members")
+    p = measured_panel(spark, base_dir).select("region", "period", "members")
     return p.groupBy("region", "period", "members").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") != 2)
 
 
@@ -115,12 +115,12 @@ def split_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coverage_grid(spark: SparkSession, base_dir: str, service: int = 30) -> DataFrame:
     """For one service, the split of each region and month."""
-    p = panel(spark, base_dir).select("region", "service", "period", "split")
+    p = measured_panel(spark, base_dir).select("region", "service", "period", "split")
     return p.where(F.col("service") == service).select("region", "period", "split")
 
 
 def _series_split_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = panel(spark, base_dir).select("region", "service", "split")
+    p = measured_panel(spark, base_dir).select("region", "service", "split")
     return p.groupBy("region", "service").agg(F.count_if(F.col("split") == TRAIN).alias("n_train"),
                                               F.count_if(F.col("split") == TEST).alias("n_test"))
 
@@ -152,14 +152,14 @@ def region_series_of(p: DataFrame, regions: Sequence[int] | None = None) -> Data
 
 def region_series(spark: SparkSession, base_dir: str, regions: Sequence[int] | None = None) -> DataFrame:
     """Each region's monthly members and per-service cases with their split."""
-    return region_series_of(panel(spark, base_dir).select("region", "service", "period", "members", "cases", "split"),
+    return region_series_of(measured_panel(spark, base_dir).select("region", "service", "period", "members", "cases", "split"),
                             regions)
 
 
 def region_series_imputed(spark: SparkSession, base_dir: str, run: str = "trees_v2",
                           regions: Sequence[int] | None = None) -> DataFrame:
     """The regional long table after Test cases are filled from a prediction run."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases", "split")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases", "split")
     preds = run_predictions(read_predictions(spark, base_dir), run).select("row_id", "predict_case")
     filled = p.join(preds, "row_id", "left").withColumn(
         "cases", F.when(F.col("split") == TEST, F.col("predict_case")).otherwise(F.col("cases")))
@@ -186,7 +186,7 @@ def wide_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per split, the share of rows on which each lag and lead of cases and members exists."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases", "split")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases", "split")
     names = [f"{c}_{d}{k}" for c in ("cases", "members") for k in (1, 2, 3, 6) for d in ("lag", "lead")]
     wide = with_offsets(p, ["cases", "members"], [1, 2, 3, 6])
     long = wide.select("split", F.inline(F.array(*[
@@ -197,13 +197,13 @@ def feature_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, base_dir: str, x: str) -> DataFrame:
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases", "split")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases", "split")
     return with_sigma_flags(p, x)
 
 
 def sigma_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-sigma flags of cases and of members against each series' mean and deviation."""
-    p = panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases")
+    p = measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "members", "cases")
     out = with_sigma_flags(with_sigma_flags(p, "cases"), "members")
     cols = [f"{x}_{s}" for x in ("cases", "members") for s in ("mean", "sd", "lower", "upper", "outlier")]
     return out.select("row_id", *cols)
@@ -241,7 +241,7 @@ def describe_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def imputed_summary(spark: SparkSession, base_dir: str, run: str = "trees_v2") -> DataFrame:
     """The same summary of the Test values a prediction run filled in."""
-    test = only_test(panel(spark, base_dir).select("row_id", "region", "service", "period", "split"))
+    test = only_test(measured_panel(spark, base_dir).select("row_id", "region", "service", "period", "split"))
     preds = run_predictions(read_predictions(spark, base_dir), run)
     filled = test.join(preds, "row_id", "left").select("predict_case", "predict_unit_cost")
     return describe(filled, ["predict_case", "predict_unit_cost"])
