@@ -39,7 +39,7 @@ def test_windows_share_one_sort_in_each_direction(spark, small_dir, job, most):
     assert len(re.findall(r"[ -]Sort \[", _plan(job(spark, small_dir)))) <= most + 2
 
 
-@pytest.mark.parametrize("job", [baseline_jobs.baseline_previous, baseline_jobs.baseline_blend, baseline_jobs.override_period])
+@pytest.mark.parametrize("job", [baseline_jobs.baseline_previous, baseline_jobs.baseline_blend, baseline_jobs.override_period, panel_jobs.stratified_folds])
 def test_partitions_that_are_sorted_in_memory_are_not_merged(spark, small_dir, job):
     """Only exchanges of a given number of partitions keep it; others end up with one for each core on small rows."""
     exchanges = [line for line in _plan(job(spark, small_dir)).splitlines() if "Exchange hashpartitioning(row_id" in line or "Exchange hashpartitioning(region#" in line]
