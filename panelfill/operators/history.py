@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfill.functions.columns import timestamp_micros
-from panelfill.sources.cells import assemble_panel, normalise_measures
+from panelfill.sources.cells import assemble_panel, clustered, normalise_measures
 from panelfill.spec import DEFAULT, TRAIN, PanelSpec
 
 
@@ -21,7 +21,8 @@ def version_spans(observed: DataFrame, spec: PanelSpec = DEFAULT, time_col: str
     """
     values = [c for c in observed.columns if c not in (spec.key, time_col)]
     row = F.struct(*values)
-    loads = (normalise_measures(observed, spec).groupBy(spec.key, time_col)
+    # Dealt by cell once, the rows needn't be exchanged again for the windows, nor twice as wide.
+    loads = (clustered(normalise_measures(observed, spec), spec.key).groupBy(spec.key, time_col)
              .agg(F.max(row).alias("_row"), F.min(row).alias("_other")))
     by_time = Window.partitionBy(spec.key).orderBy(time_col)
     body = F.struct(*[F.col(f"_row.{c}") for c in values if c != "source_file"])

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from panelfill.operators.history import version_spans
 from panelfill.plans import backtest_jobs, baseline_jobs, panel_jobs, prediction_jobs
+from panelfill.sources.tables import read_observed
 
 
 def _plan(df) -> str:
@@ -45,3 +47,7 @@ def test_partitions_that_are_sorted_in_memory_are_not_merged(spark, small_dir, j
     exchanges = [line for line in _plan(job(spark, small_dir)).splitlines() if "Exchange hashpartitioning(row_id" in line or "Exchange hashpartitioning(region#" in line]
     panel = [line for line in exchanges if "REPARTITION_BY_NUM" in line]
     assert len(panel) >= 3 and all("REPARTITION_BY_NUM" in line for line in exchanges if "(row_id" in line), exchanges
+
+
+def test_versions_of_cells_are_exchanged_once(spark, small_dir):
+    assert _plan(version_spans(read_observed(spark, small_dir))).count("Exchange hashpartitioning") == 1
