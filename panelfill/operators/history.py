@@ -59,7 +59,7 @@ def screened_rows(observed: DataFrame, spec: PanelSpec = DEFAULT, time_col: str
     by_cell = Window.partitionBy(spec.key)
     earlier = (Window.unboundedPreceding, -1)
     values = [spec.region, spec.service, cases, cost]
-    distinct = (normalise_measures(observed, spec).groupBy(*observed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = (clustered(normalise_measures(observed, spec), spec.key).groupBy(*observed.columns).agg(F.count(F.lit(1)).alias("copies"))
                 .select(spec.key, "source_file", "copies", *values, timestamp_micros(time_col).alias("_time")))
     rows = distinct.withColumn("is_conflicting", F.count(F.lit(1)).over(Window.partitionBy(spec.key, "_time")) > 1)
     rows = rows.withColumns({
@@ -75,9 +75,9 @@ def screened_rows(observed: DataFrame, spec: PanelSpec = DEFAULT, time_col: str
                        & (F.col(f"_past.{spec.service}") == F.col(spec.service)), F.col(f"_past.{cases}")),
     })
     counts = ~F.col("is_conflicting") & F.col(cases).isNotNull()
-    events = rows.withColumn("_event", F.explode(F.array_compact(F.array(
+    events = clustered(rows.withColumn("_event", F.explode(F.array_compact(F.array(
         F.struct(F.col("_time").alias("at"), F.when(counts, 1).otherwise(0).alias("sign")),
-        F.when(counts & F.col("_until").isNotNull(), F.struct(F.col("_until").alias("at"), F.lit(-1).alias("sign")))))))
+        F.when(counts & F.col("_until").isNotNull(), F.struct(F.col("_until").alias("at"), F.lit(-1).alias("sign"))))))), *spec.series)
     series = Window.partitionBy(*spec.series).orderBy("_event.at").rangeBetween(*earlier)
 
     def others(power: int) -> Column:

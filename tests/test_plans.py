@@ -7,7 +7,7 @@ import re
 import pytest
 
 from panelfill.operators.history import version_spans
-from panelfill.plans import backtest_jobs, baseline_jobs, panel_jobs, prediction_jobs
+from panelfill.plans import backtest_jobs, baseline_jobs, history_jobs, panel_jobs, prediction_jobs
 from panelfill.sources.tables import read_observed
 
 
@@ -51,3 +51,4 @@ def test_partitions_that_are_sorted_in_memory_are_not_merged(spark, small_dir, j
 
 def test_versions_of_cells_are_exchanged_once(spark, small_dir):
     assert _plan(version_spans(read_observed(spark, small_dir))).count("Exchange hashpartitioning") == 1
+    assert _plan(history_jobs.screen_deliveries(spark, small_dir)).count("Exchange hashpartitioning") == 3  # by cell, series and file
